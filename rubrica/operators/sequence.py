@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rubrica.session import work_dir
+
 BUCKET_WIDTH = 1 << 16
 
 
@@ -52,3 +54,17 @@ def number_rows(df: DataFrame, keys: list[str], bucket: Column, order: list[Colu
         joined = joined.withColumn(next_out, F.coalesce(F.col("_next_local"), F.col("_following")))
         drop += ["_next_local", "_following"]
     return joined.drop(*drop)
+
+
+def rank_in_order(df: DataFrame, order: list[Column], out: str = "rank") -> DataFrame:
+    """Add ``out``: the 1-based position of every row in one global order.
+
+    A window without partitioning would sort everything in one task. Instead the
+    rows are range-partitioned by ``order`` (balanced by sampling), the sorted
+    result is checkpointed into the session's checkpoint folder so partition
+    membership is fixed, and each partition is numbered locally and shifted by
+    the row counts of the partitions before it.
+    """
+    work_dir(df.sparkSession)
+    ranged = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    return number_rows(ranged, [], F.col("_part"), order, out=out).drop("_part")
