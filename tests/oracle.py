@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -24,6 +25,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, dt.datetime) and v.tzinfo:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -49,12 +52,21 @@ def spark_rows(df) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    rows = []
+    for r in cur.fetchall():
+        rows.append(tuple(_norm(x.astimezone(dt.timezone.utc).replace(tzinfo=None)
+                                if isinstance(x, dt.datetime) and x.tzinfo else x) for x in r))
+    return names, sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
 def assert_matches(spark_df, sql: str, base: str, con=None) -> int:
     con = con or duck(base)
-    expected = con.execute(sql).df()
-    assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, list(expected.columns))
+    names, want = duck_rows(con, sql)
+    assert list(spark_df.columns) == names, (spark_df.columns, names)
     got = spark_rows(spark_df)
-    want = rows_of(expected)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"\n got  {g}\n want {w}"
