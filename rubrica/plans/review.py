@@ -49,6 +49,17 @@ def build_items_from_logs(spark: SparkSession, base: str) -> DataFrame:
     return log_items(spark, base).select(*ITEM_COLUMNS)
 
 
+def materialize_items(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The Student Raw items as an editable CSV copy in ``target`` (a fresh folder by
+    default): written from logs and tasks the first time, reused afterwards."""
+    from rubrica.session import new_output_dir
+    from rubrica.sources.csv_items import materialize_items as materialize_copy
+    t = Tables(spark, base)
+    folder = target or new_output_dir(spark, "student_raw_copy")
+    return materialize_copy(spark, folder, lambda: it.build_items_from_logs(it.join_logs_tasks(t.student_logs, t.tasks))
+                            .select(*ITEM_COLUMNS))
+
+
 def build_review_catalog(spark: SparkSession, base: str) -> DataFrame:
     return catalog(spark, base)
 

@@ -13,8 +13,7 @@ from tests.oracle import assert_matches, duck
 
 def run(spark, fn, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
-    return \
-        [r.out for r in df.orderBy("i").select(fn(F.col("t")).alias("out")).collect()]
+    return [r.out for r in df.orderBy("i").select(fn(F.col("t")).alias("out")).collect()]
 
 
 def test_normalize_hand_traced(spark):
