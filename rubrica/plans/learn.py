@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rubrica.functions.ids import canonical_id, strip_ws
 from rubrica.operators import learning as ml
 from rubrica.operators import workload as wl
+from rubrica.operators.partitioning import spread
 from rubrica.schemas import FEEDBACK_TYPES
 from rubrica.sources.tables import Tables
 
@@ -20,7 +21,7 @@ def type_label(col) -> F.Column:
 
 
 def feedback_type_docs(spark: SparkSession, base: str) -> DataFrame:
-    fi = Tables(spark, base).feedback_items
+    fi = spread(Tables(spark, base).feedback_items)
     return fi.select(F.col("row_id").alias("doc_id"),
                      F.concat_ws(" ", "Generated_Feedback", "dict_generated_feedback").alias("text"),
                      type_label(F.col("Final_Feedback_Type")).alias("label"),

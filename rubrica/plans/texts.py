@@ -9,6 +9,7 @@ from rubrica.functions import markup, text
 from rubrica.operators import items as it
 from rubrica.operators import workload as wl
 from rubrica.operators.joins import broadcast_if_small
+from rubrica.operators.partitioning import spread
 from rubrica.plans import review, store
 from rubrica.sources.tables import Tables
 
@@ -31,7 +32,7 @@ def text_corpus(spark: SparkSession, base: str) -> DataFrame:
                                  _cells("Soal", "Generated_Feedback").alias("cells"))
     logs = t.student_logs.select(F.lit("student_logs").alias("table_name"), F.col("log_id").alias("row_key"),
                                  _cells("question", "feedback_given").alias("cells"))
-    return fi.unionByName(logs).select("table_name", "row_key", F.inline("cells"))
+    return spread(fi.unionByName(logs)).select("table_name", "row_key", F.inline("cells"))
 
 
 def _corpus_job(spark: SparkSession, base: str, transform) -> DataFrame:
@@ -44,7 +45,7 @@ def strip_markup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repair_escapes(spark: SparkSession, base: str) -> DataFrame:
-    fi = Tables(spark, base).feedback_items
+    fi = spread(Tables(spark, base).feedback_items)
     return fi.select("row_id", text.repair_escapes("Generated_Feedback").alias("fixed_text"))
 
 
@@ -99,8 +100,8 @@ def clean_items(items: DataFrame) -> DataFrame:
 def clean_item_texts(spark: SparkSession, base: str) -> DataFrame:
     """Repair every item's texts and write them, raw and clean side by side, as a table
     partitioned by dataset_name."""
-    items = review.items(spark, base).select("dataset_name", "source_row", "item_id", "Soal", "Jawaban",
-                                             "Generated_Feedback")
+    items = spread(review.items(spark, base).select("dataset_name", "source_row", "item_id", "Soal", "Jawaban",
+                                                    "Generated_Feedback"))
     return store.materialize(spark, "clean_item_texts", (base,), lambda: clean_items(items),
                              partition_by=["dataset_name"])
 
