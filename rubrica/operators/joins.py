@@ -22,34 +22,34 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list:
+    """Keys holding more than ``hot_rows`` rows, from a partially aggregated count.
+
+    At most ``rows / hot_rows`` keys can qualify, so the list is small by
+    construction and is brought to the driver to be used as a literal set.
+    """
+    return [r[0] for r in df.groupBy(key).count().where(F.col("count") > hot_rows).select(key).collect()]
+
+
 def salted_left_join(big: DataFrame, small: DataFrame, key: str, salt_source: str,
-                     hot_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS,
-                     null_safe: bool = True) -> DataFrame:
-    """Left join ``big`` to ``small`` on ``key``, spreading hot keys over salt buckets.
-
-    Keys with more than ``hot_rows`` rows on the big side are found with a
-    partially aggregated count (at most ``rows / hot_rows`` of them, so that list
-    is bounded and broadcast). Their big-side rows get a salt from a hash of
-    ``salt_source`` and their small-side rows are copied once per salt, so each
-    hot key is joined by ``buckets`` tasks instead of one. Other keys keep salt 0.
-    Row multiplicity is exactly that of a plain left join. ``null_safe`` makes
-    a null key match a null key.
+                     hot_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Left join ``big`` to ``small`` on ``key`` (null matches null), spreading hot keys over salt buckets.
+
+    Keys with more than ``hot_rows`` rows on the big side (``hot_keys``) get a
+    salt from a hash of ``salt_source`` on the big side, and their small-side
+    rows are copied once per salt, so each hot key is joined by ``buckets``
+    tasks instead of one. Other keys keep salt 0 and join as usual. Row
+    multiplicity is exactly that of a plain left join.
     """
-    hot = (big.groupBy(key).count().where(F.col("count") > hot_rows)
-           .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")))
-    hot = F.broadcast(hot)
-
-    def mark(df):
-        cond = df[key].eqNullSafe(hot["_hot_key"]) if null_safe else df[key] == hot["_hot_key"]
-        return df.join(hot, cond, "left").drop("_hot_key").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-
-    big_m = mark(big).withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(buckets))).otherwise(F.lit(0)))
-    small_m = mark(small).withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                           .otherwise(F.array(F.lit(0)))))
-    small_m = small_m.withColumnRenamed(key, "_small_key").withColumnRenamed("_salt", "_small_salt").drop("_hot")
-    cond_key = (big_m[key].eqNullSafe(small_m["_small_key"]) if null_safe
-                else big_m[key] == small_m["_small_key"])
-    joined = big_m.join(small_m, cond_key & (big_m["_salt"] == small_m["_small_salt"]), "left")
-    return joined.drop("_small_key", "_salt", "_small_salt", "_hot")
+    hot = hot_keys(big, key, hot_rows)
+    values = [k for k in hot if k is not None]
+    is_hot = F.col(key).isin(values) if values else F.lit(False)
+    if len(values) < len(hot):
+        is_hot = is_hot | F.col(key).isNull()
+    is_hot = F.coalesce(is_hot, F.lit(False))
+    big_s = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(salt_source)), F.lit(buckets)))
+                           .otherwise(F.lit(0)))
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    small_s = (small.withColumn("_small_salt", F.explode(salts)).withColumnRenamed(key, "_small_key"))
+    cond = big_s[key].eqNullSafe(small_s["_small_key"]) & (big_s["_salt"] == small_s["_small_salt"])
+    return big_s.join(small_s, cond, "left").drop("_small_key", "_salt", "_small_salt")

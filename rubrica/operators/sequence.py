@@ -25,12 +25,16 @@ def bucket_of(col: str | Column, width: int = BUCKET_WIDTH) -> Column:
 
 
 def number_rows(df: DataFrame, keys: list[str], bucket: Column, order: list[Column], out: str = "seq",
-                next_of: str | None = None, next_out: str = "next_value") -> DataFrame:
+                next_of: str | None = None, next_out: str = "next_value", reuse: bool = True) -> DataFrame:
     """Add ``out``: the 1-based position of each row within ``keys`` by ``order``.
 
     ``bucket`` must be non-decreasing in ``order`` (it is derived from the leading
     order column). With ``next_of`` set, also add ``next_out``: the ``next_of``
     value of the following row in the same group, null for the last row.
+
+    The locally numbered rows feed both the bucket counts and the final join.
+    With ``reuse`` they are checkpointed once, so an expensive input (a join, a
+    window) is not computed twice; pass False when the input is a plain scan.
     """
     b = "_bucket"
     df = df.withColumn(b, bucket)
@@ -40,6 +44,9 @@ def number_rows(df: DataFrame, keys: list[str], bucket: Column, order: list[Colu
     if next_of:
         local = local.withColumn("_next_local", F.lead(next_of).over(local_w))
         aggs.append(F.min_by(F.col(next_of), F.col("_local")).alias("_first_value"))
+    if reuse:
+        work_dir(df.sparkSession)
+        local = local.checkpoint(eager=True)
     counts = local.groupBy(*keys, b).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
@@ -67,4 +74,4 @@ def rank_in_order(df: DataFrame, order: list[Column], out: str = "rank") -> Data
     """
     work_dir(df.sparkSession)
     ranged = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    return number_rows(ranged, [], F.col("_part"), order, out=out).drop("_part")
+    return number_rows(ranged, [], F.col("_part"), order, out=out, reuse=False).drop("_part")
