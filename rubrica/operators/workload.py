@@ -144,22 +144,27 @@ def sort_item_ids(catalog: DataFrame) -> DataFrame:
     return ids.withColumn("sort_position", F.row_number().over(w).cast("long"))
 
 
-def first_items(items: DataFrame) -> DataFrame:
+def first_items(items: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Per dataset and canonical id, the item row with the smallest source_row.
 
     A partially aggregated min over a struct, so a repeated id never gathers its
-    rows in one task.
+    rows in one task. With ``requests`` (dataset_name, item_id), items are first
+    cut to the requested ids, so only those carry their texts through the shuffle.
     """
     fields = ["source_row", *[c for c in ITEM_COLUMNS if c != "No"], "No"]
     best = F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")
-    return (items.where(F.col("item_id").isNotNull()).groupBy("dataset_name", "item_id").agg(best)
+    wanted = items.where(F.col("item_id").isNotNull())
+    if requests is not None:
+        wanted = wanted.join(requests.select("dataset_name", "item_id").distinct(), ["dataset_name", "item_id"],
+                             "left_semi")
+    return (wanted.groupBy("dataset_name", "item_id").agg(best)
             .select("dataset_name", "item_id", *[F.col(f"_first.{c}").alias(c) for c in fields]))
 
 
 def lookup_items(annotations: DataFrame, items: DataFrame) -> DataFrame:
     """The first item behind every rated (dataset, row_index)."""
     requests = annotations.select("dataset_name", id_text("row_index").alias("item_id")).distinct()
-    return requests.join(first_items(items), ["dataset_name", "item_id"]).select(
+    return requests.join(first_items(items, requests), ["dataset_name", "item_id"]).select(
         "dataset_name", "item_id", "source_row", "Soal", "Jawaban", "Jawaban_Salah", "SPK", "SAL",
         "Final_Feedback_Type", "Generated_Feedback")
 

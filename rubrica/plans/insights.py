@@ -19,9 +19,9 @@ def model_rating_summary(spark: SparkSession, base: str) -> DataFrame:
 def typed_annotations(spark: SparkSession, base: str) -> DataFrame:
     """Annotations with the feedback type of the item they rate (first row of its id);
     annotations whose item is not found are left out."""
-    first = wl.first_items(review.items(spark, base))
-    typed = first.select("dataset_name", "item_id", it.feedback_type_expr(first.columns).alias("feedback_type"))
     ann = Tables(spark, base).annotations.withColumn("item_id", F.col("row_index").cast("string"))
+    first = wl.first_items(review.items(spark, base), ann)
+    typed = first.select("dataset_name", "item_id", it.feedback_type_expr(first.columns).alias("feedback_type"))
     return ann.join(typed, ["dataset_name", "item_id"])
 
 

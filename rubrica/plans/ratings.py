@@ -124,7 +124,8 @@ def annotation_history(spark: SparkSession, base: str) -> DataFrame:
 
 def build_annotation_records(spark: SparkSession, base: str) -> DataFrame:
     saves = an.clean_submissions(an.dedupe_submissions(Tables(spark, base).rating_submissions))
-    return an.build_records(saves, wl.first_items(review.items(spark, base)))
+    wanted = saves.select("dataset_name", F.col("row_index").cast("string").alias("item_id"))
+    return an.build_records(saves, wl.first_items(review.items(spark, base), wanted))
 
 
 def rejected_submission_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -138,7 +139,9 @@ def rejected_submission_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stale_annotation_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    return an.stale_snapshots(Tables(spark, base).annotations, wl.first_items(review.items(spark, base)))
+    ann = Tables(spark, base).annotations
+    wanted = ann.select("dataset_name", F.col("row_index").cast("string").alias("item_id"))
+    return an.stale_snapshots(ann, wl.first_items(review.items(spark, base), wanted))
 
 
 def label_ratings(spark: SparkSession, base: str) -> DataFrame:

@@ -144,3 +144,36 @@ WITH teacher AS (SELECT teacher_name FROM annotations GROUP BY teacher_name
                  ORDER BY count(*) DESC, teacher_name LIMIT 1)
 SELECT row_number() OVER (ORDER BY timestamp DESC, dataset_name, row_index) AS rank, {ANN_COLS}
 FROM annotations WHERE teacher_name = (SELECT teacher_name FROM teacher)"""
+
+
+def _bulk_annotate_sql() -> str:
+    from rubrica.plans.review_sql import CATALOG_CTE, id_order_sql
+    return f"""WITH {CATALOG_CTE},
+target AS (SELECT p.teacher_name, p.dataset_name FROM pairs p
+           WHERE EXISTS (SELECT 1 FROM ids i WHERE i.dataset_name = p.dataset_name)
+           ORDER BY p.teacher_name, p.dataset_name LIMIT 1),
+cur AS (SELECT i.item_id FROM ids i JOIN target t ON i.dataset_name = t.dataset_name
+        ORDER BY {id_order_sql('i.item_id')} LIMIT 1),
+targets AS (
+  SELECT s.teacher_name, s.dataset_name, s.item_id FROM status s
+  JOIN target t ON s.teacher_name = t.teacher_name AND s.dataset_name = t.dataset_name WHERE NOT s.done
+  UNION
+  SELECT t.teacher_name, t.dataset_name, c.item_id FROM target t CROSS JOIN cur c),
+texts AS (
+  SELECT dataset_name, item_id, arg_min_null(Soal, source_row) AS Soal,
+         arg_min_null(Jawaban_Salah, source_row) AS Jawaban_Salah, arg_min_null(Jawaban, source_row) AS Jawaban,
+         arg_min_null(Generated_Feedback, source_row) AS Generated_Feedback
+  FROM catalog GROUP BY dataset_name, item_id)
+SELECT x.teacher_name, x.dataset_name, x.item_id,
+       CASE WHEN regexp_matches(x.item_id, '^-?[0-9]+$') THEN try_cast(x.item_id AS BIGINT) END AS row_index,
+       coalesce(regexp_matches(x.item_id, '^-?[0-9]+$') AND try_cast(x.item_id AS BIGINT) IS NOT NULL, false)
+         AS saved,
+       coalesce(tx.Soal, 'nan') AS problem, coalesce(tx.Jawaban_Salah, 'nan') AS student_answer,
+       coalesce(tx.Jawaban, 'nan') AS correct_answer, coalesce(tx.Generated_Feedback, 'nan') AS generated_feedback,
+       CAST(3 AS INTEGER) AS relevancy, CAST(1 AS INTEGER) AS accuracy, CAST(2 AS INTEGER) AS motivation,
+       CAST(1 AS INTEGER) AS demotivation, CAST(2 AS INTEGER) AS guidance, CAST(3 AS INTEGER) AS tone_style,
+       CAST(NULL AS VARCHAR) AS teacher_comments, TIMESTAMPTZ '2025-12-31 00:00:00+00' AS timestamp
+FROM targets x LEFT JOIN texts tx ON tx.dataset_name = x.dataset_name AND tx.item_id = x.item_id"""
+
+
+BULK_ANNOTATE = _bulk_annotate_sql()

@@ -103,13 +103,14 @@ def duplicate_item_ids(spark: SparkSession, base: str) -> DataFrame:
     """Ids on two or more export lines, how many lines, how many distinct contents, first row."""
     fi = Tables(spark, base).feedback_items.withColumn("item_id", canonical_id("No")) \
         .where(F.col("item_id").isNotNull())
+    key = ["dataset_name", "item_id"]
+    # Narrow pass first: only ids on two or more lines have their texts compared.
+    repeated = (fi.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), F.min("row_id").alias("first_row_id"))
+                .where(F.col("rows") >= 2))
     content = [c for c in ITEM_COLUMNS if c != "No"]
-    per_variant = fi.groupBy("dataset_name", "item_id", *content).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("row_id").alias("_first"))
-    return (per_variant.groupBy("dataset_name", "item_id")
-            .agg(F.sum("_rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("variants"),
-                 F.min("_first").alias("first_row_id"))
-            .where(F.col("rows") >= 2))
+    variants = (fi.join(repeated.select(*key), key, "left_semi").select(*key, *content).distinct()
+                .groupBy(*key).agg(F.count(F.lit(1)).alias("variants")))
+    return repeated.join(variants, key).select(*key, "rows", "variants", "first_row_id")
 
 
 def lookup_items(spark: SparkSession, base: str) -> DataFrame:

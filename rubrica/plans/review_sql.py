@@ -205,3 +205,25 @@ SELECT a.id, a.teacher_name, a.dataset_name, a.row_index,
 FROM annotations a
 WHERE NOT EXISTS (SELECT 1 FROM ids i WHERE i.dataset_name = a.dataset_name
                                         AND i.item_id = CAST(a.row_index AS VARCHAR))""")
+
+RESOLVE_COLUMNS = r"""
+WITH cols AS (
+  SELECT table_name, column_name AS header, CAST(ordinal_position AS INTEGER) AS position,
+         trim(regexp_replace(regexp_replace(lower(trim(column_name)), '[^a-z0-9]+', '_', 'g'), '_+', '_', 'g'), '_')
+           AS normalized
+  FROM information_schema.columns WHERE table_name IN ('feedback_items', 'student_logs', 'tasks')),
+named AS (
+  SELECT *, position = max(position) OVER (PARTITION BY table_name, normalized) AS is_last,
+         min(position) OVER (PARTITION BY table_name, normalized) AS first_position
+  FROM cols),
+ranked AS (
+  SELECT *, CASE normalized WHEN 'final_feedback_type' THEN 1 WHEN 'feedback_type' THEN 2
+                            WHEN 'jenis_feedback' THEN 3 WHEN 'feedbacktype' THEN 4 WHEN 'type_feedback' THEN 5
+                            ELSE CASE WHEN normalized LIKE '%feedback%' AND normalized LIKE '%type%' THEN 6 END
+            END AS preference
+  FROM named WHERE is_last),
+chosen AS (
+  SELECT table_name, arg_min(header, preference * 100000 + first_position) AS header
+  FROM ranked WHERE preference IS NOT NULL GROUP BY table_name)
+SELECT c.table_name, c.header, c.position, c.normalized, ch.header IS NOT NULL AS is_type_column
+FROM cols c LEFT JOIN chosen ch ON ch.table_name = c.table_name AND ch.header = c.header"""

@@ -28,6 +28,7 @@ CASES = {
     "type_distribution": (review.type_distribution, review_sql.TYPE_DISTRIBUTION),
     "sort_item_ids": (review.sort_item_ids, review_sql.SORT_ITEM_IDS),
     "orphan_annotations": (review.orphan_annotations, review_sql.ORPHAN_ANNOTATIONS),
+    "resolve_columns": (review.resolve_columns, review_sql.RESOLVE_COLUMNS),
 }
 
 
