@@ -11,11 +11,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from rubrica.session import get_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from rubrica.session import get_session
+
     session = get_session("local[4]", app_name="rubrica-tests", shuffle_partitions=8,
                           extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
