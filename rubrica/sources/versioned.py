@@ -58,14 +58,19 @@ class VersionedTable:
         got = c.groupBy("version").agg(F.min("rows").alias("rows")).agg(F.sum("rows")).first()[0]
         return int(got or 0)
 
-    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as ``version`` into a fresh folder, then record the commit."""
+    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None,
+              count_rows: bool = False) -> str:
+        """Write ``df`` as ``version`` into a fresh folder, then record the commit.
+
+        With ``count_rows`` the commit also records how many rows the version
+        holds (read back from the written files); otherwise rows is -1.
+        """
         path = os.path.join(self.root, "data", f"v{version:012d}-{uuid.uuid4().hex}")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.parquet(path).count() if count_rows else -1
         record = self.spark.createDataFrame([(version, path, rows)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return path

@@ -31,7 +31,7 @@ def append_log_batch(spark: SparkSession, logs: DataFrame, tasks: DataFrame, tab
     items = build_items_from_logs(join_logs_tasks(logs, tasks))
     shifted = items.withColumn("item_number", F.col("item_number") + F.lit(issued)) \
         .withColumn("No", F.col("item_number").cast("string"))
-    table.write(shifted.select(*ITEM_TABLE_COLUMNS), batch_id)
+    table.write(shifted.select(*ITEM_TABLE_COLUMNS), batch_id, count_rows=True)
 
 
 def start(spark: SparkSession, logs_stream: DataFrame, tasks: DataFrame, table_root: str, checkpoint: str,

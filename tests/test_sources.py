@@ -98,8 +98,8 @@ def test_versioned_table_reads_only_committed(spark):
     root = tempfile.mkdtemp(prefix="versions-")
     table = VersionedTable(spark, root)
     assert table.latest() is None
-    table.write(spark.range(3).withColumn("v", F.lit(1)), 1)
-    table.write(spark.range(5).withColumn("v", F.lit(2)), 2)
+    table.write(spark.range(3).withColumn("v", F.lit(1)), 1, count_rows=True)
+    table.write(spark.range(5).withColumn("v", F.lit(2)), 2, count_rows=True)
     version, path = table.latest()
     assert version == 2 and spark.read.parquet(path).count() == 5
     assert table.latest(before=2)[0] == 1 and table.has(1) and not table.has(3)
