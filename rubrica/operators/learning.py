@@ -61,7 +61,8 @@ def naive_bayes(docs: DataFrame, labels: list[str], folds: int = FOLDS, alpha: f
 
     per_token = [cnt(i).alias(f"c{i}") for i in range(k)]
     per_token += [cnt(i, f).alias(f"c{i}_{f}") for i in range(k) for f in range(folds)]
-    token_stats = bag.where(labelled).groupBy("token").agg(*per_token).cache()
+    work_dir(docs.sparkSession)
+    token_stats = bag.where(labelled).groupBy("token").agg(*per_token).checkpoint(eager=True)
 
     class_totals = token_stats.agg(*[F.sum(c).alias(c) for c in token_stats.columns if c != "token"])
     doc_counts = docs.where(labelled).groupBy().agg(
@@ -126,7 +127,7 @@ def dawid_skene(ratings: DataFrame, iterations: int = 10, smoothing: float = 1.0
     probability that its true label is 1. Starts from each item's mean rating.
     """
     work_dir(ratings.sparkSession)
-    r = ratings.select("item_key", "teacher_name", F.col("value").cast("double").alias("v")).cache()
+    r = ratings.select("item_key", "teacher_name", F.col("value").cast("double").alias("v")).checkpoint(eager=True)
     items = r.groupBy("item_key").agg(F.avg("v").alias("q"))
     teachers = None
     for _ in range(iterations):
