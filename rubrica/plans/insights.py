@@ -13,6 +13,8 @@ from rubrica.sources.tables import Tables
 
 
 def model_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset (model) and criterion: how many ratings, their mean, the share at the best option and how many
+    teachers rated."""
     return ax.model_rating_summary(Tables(spark, base).annotations)
 
 
@@ -26,41 +28,54 @@ def typed_annotations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feedback_type_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset, feedback type of the rated item and criterion: rating count and mean."""
     return ax.typed_rating_summary(typed_annotations(spark, base))
 
 
 def rater_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset and criterion: items rated by two or more teachers, teacher pairs, and the shares of pairs
+    that agree exactly or within one point."""
     return ax.rater_agreement(Tables(spark, base).annotations)
 
 
 def item_rating_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per rated item: distinct teachers, first and last rating time, and ratings with all six criteria filled."""
     return ax.item_rating_coverage(Tables(spark, base).annotations)
 
 
 def teacher_rating_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per teacher and criterion: mean gap to the other teachers of the same items (leniency) and the teacher's
+    own mean."""
     return ax.teacher_rating_profile(Tables(spark, base).annotations)
 
 
 def item_consensus_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Per item and criterion: rating count, lower median, mode (smaller on ties) and whether all teachers agree."""
     return ax.item_consensus_rating(Tables(spark, base).annotations)
 
 
 def teacher_daily_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per teacher and UTC day: saves (each delivery once), distinct items, first and last save."""
     return ax.teacher_daily_activity(Tables(spark, base).rating_submissions)
 
 
 def approx_annotator_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset: exact save count and HyperLogLog estimates of distinct teachers and teacher-row keys."""
     return ax.approx_annotator_coverage(Tables(spark, base).rating_submissions)
 
 
 def feedback_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset: count and maximum of feedback lengths (code points) and approximate 50/90/99th percentiles."""
     return ax.feedback_length_quantiles(Tables(spark, base).feedback_items)
 
 
 def unmatched_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Log rows whose task is null or unknown, so they get no solution."""
     t = Tables(spark, base)
     return ax.unmatched_logs(t.student_logs, t.tasks)
 
 
 def student_attempt_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per student: attempts, distinct tasks, mean mistakes, first and last attempt and the most frequent
+    feedback type."""
     return ax.student_attempt_summary(Tables(spark, base).student_logs)

@@ -21,6 +21,7 @@ def type_label(col) -> F.Column:
 
 
 def feedback_type_docs(spark: SparkSession, base: str) -> DataFrame:
+    """One document per export row: feedback text (and dict cell), the mapped type label and its fold."""
     fi = spread(Tables(spark, base).feedback_items)
     return fi.select(F.col("row_id").alias("doc_id"),
                      F.concat_ws(" ", "Generated_Feedback", "dict_generated_feedback").alias("text"),
@@ -74,6 +75,7 @@ def predict_accuracy_rating(spark: SparkSession, base: str) -> DataFrame:
 
 
 def predict_accuracy_rating_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out accuracy of the accuracy-judgement predictor, overall and per fold."""
     docs = accuracy_docs(spark, base).select("doc_id", "text", "label", "fold")
     return ml.held_out_accuracy(ml.naive_bayes(docs, ACCURACY_LABELS))
 

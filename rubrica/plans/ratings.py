@@ -91,10 +91,13 @@ def export_csv(ranked: DataFrame, path: str) -> None:
 # ---- registered jobs ----------------------------------------------------------------------
 
 def dedupe_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """Rating saves with redelivered copies dropped: one row per submission_id, nothing else changed."""
     return an.dedupe_submissions(Tables(spark, base).rating_submissions)
 
 
 def validate_annotations(spark: SparkSession, base: str) -> DataFrame:
+    """Every save (once) with its constraint violations; accepted and rejected saves are written to separate
+    folders."""
     out = new_output_dir(spark, "validated_saves")
     accepted, rejected = os.path.join(out, "accepted"), os.path.join(out, "rejected")
     split_saves(Tables(spark, base).rating_submissions, accepted, rejected)
@@ -105,11 +108,14 @@ def validate_annotations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_rating_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """Validate the saves, quarantine rejected ones and commit the merged annotations snapshot as a new version."""
     t = Tables(spark, base)
     return ingest_batch(spark, t.rating_submissions, t.annotations, new_output_dir(spark, "ingest"), version=1)
 
 
 def upsert_annotations(spark: SparkSession, base: str) -> DataFrame:
+    """Insert or replace every save (name stripped, row given) into the annotations snapshot, written as a new
+    snapshot."""
     t = Tables(spark, base)
     batch = (an.dedupe_submissions(t.rating_submissions)
              .withColumn("teacher_name", strip_ws("teacher_name"))
@@ -118,17 +124,22 @@ def upsert_annotations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def annotation_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every accepted save as a numbered version of its key with its successor, kept in an append-only history
+    table."""
     accepted = an.accepted_saves(Tables(spark, base).rating_submissions)
     return append_history(spark, accepted, new_output_dir(spark, "history"), version=1)
 
 
 def build_annotation_records(spark: SparkSession, base: str) -> DataFrame:
+    """Saves joined to the item they rate: key, the item's current texts, ratings, cleaned name and comment, save
+    time."""
     saves = an.clean_submissions(an.dedupe_submissions(Tables(spark, base).rating_submissions))
     wanted = saves.select("dataset_name", F.col("row_index").cast("string").alias("item_id"))
     return an.build_records(saves, wl.first_items(review.items(spark, base), wanted))
 
 
 def rejected_submission_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset and violation: rejected saves and their share of all saves."""
     checked = an.validate(Tables(spark, base).rating_submissions)
     totals = checked.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("_all"))
     counts = (checked.where(~F.col("accepted")).select("dataset_name", "submission_id",
@@ -139,12 +150,14 @@ def rejected_submission_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stale_annotation_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Annotations whose stored item texts differ from the item as it now stands, with the differing columns."""
     ann = Tables(spark, base).annotations
     wanted = ann.select("dataset_name", F.col("row_index").cast("string").alias("item_id"))
     return an.stale_snapshots(ann, wl.first_items(review.items(spark, base), wanted))
 
 
 def label_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Six rows per annotation: each rating coerced to an allowed option (lowest when missing) with its label."""
     return an.label_ratings(Tables(spark, base).annotations)
 
 
@@ -215,6 +228,8 @@ def default_bulk_target(assignments: DataFrame, catalog: DataFrame) -> tuple[str
 
 
 def bulk_annotate(spark: SparkSession, base: str) -> DataFrame:
+    """Rate a teacher's current item and all of that teacher's pending items of a dataset at once, upserted as
+    one batch."""
     work_dir(spark)
     t = Tables(spark, base)
     cat = review.catalog(spark, base)

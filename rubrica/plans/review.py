@@ -40,12 +40,14 @@ def catalog(spark: SparkSession, base: str, n: int = SAMPLE_SIZE, seed: int = SE
 # ---- item building -------------------------------------------------------------------------
 
 def join_logs_tasks(spark: SparkSession, base: str) -> DataFrame:
+    """Tutoring log rows with their task's solution (left join, null matches null, repeated tasks fan out)."""
     t = Tables(spark, base)
     logs = t.student_logs
     return it.join_logs_tasks(logs, t.tasks).select(*logs.columns, "solution")
 
 
 def build_items_from_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Student Raw items: joined logs numbered 1..N in log order, as the nine item columns."""
     return log_items(spark, base).select(*ITEM_COLUMNS)
 
 
@@ -61,25 +63,30 @@ def materialize_items(spark: SparkSession, base: str, target: str | None = None)
 
 
 def build_review_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The review sample of all five datasets (at most ten rows per dataset and stored type)."""
     return catalog(spark, base)
 
 
 def assign_item_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Gap-free 0- and 1-based positions of export rows within each dataset, in row_id order."""
     fi = Tables(spark, base).feedback_items.select("row_id", "dataset_name")
     return it.assign_item_numbers(fi).select("row_id", "dataset_name", "position", "item_number")
 
 
 def canonicalize_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Each export row's id in canonical text form ('1.0', ' 007 ' -> '1', '7')."""
     fi = Tables(spark, base).feedback_items
     return fi.select("row_id", "No", canonical_id("No").alias("item_id"))
 
 
 def infer_feedback_type(spark: SparkSession, base: str) -> DataFrame:
+    """Each export row's feedback type: the type column, else a leading bold heading, else 'N/A'."""
     fi = Tables(spark, base).feedback_items
     return it.infer_feedback_type(fi).select("row_id", "feedback_type")
 
 
 def stratified_sample_job(spark: SparkSession, base: str, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """Up to n export rows per dataset and stored type, ranked by md5 of '<seed>:<row_id>'."""
     fi = Tables(spark, base).feedback_items.select("row_id", "dataset_name", "Final_Feedback_Type")
     sample = stratified_sample(fi, ["dataset_name", "Final_Feedback_Type"], "row_id", n=n, seed=seed)
     return sample.select("row_id", "dataset_name", "Final_Feedback_Type", F.col("rank").cast("int"))
@@ -96,6 +103,7 @@ def resolve_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_item_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct canonical ids of each full dataset with how many item rows carry them."""
     return wl.distinct_item_ids(items(spark, base))
 
 
@@ -114,6 +122,7 @@ def duplicate_item_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_items(spark: SparkSession, base: str) -> DataFrame:
+    """For every rated (dataset, row), the first item row carrying that id."""
     return wl.lookup_items(Tables(spark, base).annotations, items(spark, base))
 
 
@@ -126,6 +135,7 @@ def _inputs(spark, base):
 
 def annotated_ids(spark: SparkSession, base: str, teacher_name: str | None = None,
                   dataset_name: str | None = None) -> DataFrame:
+    """Distinct item ids each teacher rated in each dataset (optionally for one teacher or dataset)."""
     ann = Tables(spark, base).annotations
     if teacher_name is not None:
         ann = ann.where(F.col("teacher_name") == teacher_name)
@@ -135,49 +145,60 @@ def annotated_ids(spark: SparkSession, base: str, teacher_name: str | None = Non
 
 
 def completed_items(spark: SparkSession, base: str) -> DataFrame:
+    """Per teacher and dataset, rated ids that are in the current sample."""
     _, ann, cat = _inputs(spark, base)
     return wl.completed_items(ann, cat)
 
 
 def pending_items(spark: SparkSession, base: str) -> DataFrame:
+    """Per assigned teacher and dataset, sample ids not rated yet."""
     return wl.pending_items(*_inputs(spark, base))
 
 
 def attach_annotations(spark: SparkSession, base: str) -> DataFrame:
+    """Every assigned teacher's sample ids with that teacher's saved ratings and comment, or nulls."""
     return wl.attach_annotations(*_inputs(spark, base))
 
 
 def work_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Each assigned teacher's queue per dataset: rated ids first, then pending, each in id order."""
     q = wl.work_queue(*_inputs(spark, base))
     return q.select(*wl.PAIR, "item_id", "done", F.col("position").cast("int"))
 
 
 def queue_neighbors(spark: SparkSession, base: str) -> DataFrame:
+    """Previous and next (wrapping) item of every queue entry."""
     q = wl.queue_neighbors(wl.work_queue(*_inputs(spark, base)))
     return q.select(*wl.PAIR, "item_id", "prev_item_id", "next_item_id")
 
 
 def open_review_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """The whole review session per assigned teacher and dataset: queue, status, start and neighbours."""
     return wl.open_review_sessions(*_inputs(spark, base))
 
 
 def annotation_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Per assigned teacher and dataset: rated, total, remaining, progress ratio and done flag."""
     return wl.annotation_progress(*_inputs(spark, base))
 
 
 def pending_workload_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset: assigned teachers, remaining work, finished teachers, largest backlog, mean progress."""
     return wl.pending_workload_balance(annotation_progress(spark, base))
 
 
 def type_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Sample rows per dataset and stored feedback type, largest first."""
     return wl.type_distribution(catalog(spark, base)).select(
         "dataset_name", "feedback_type", "items", F.col("rank").cast("int"))
 
 
 def sort_item_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Sample ids per dataset with their place in id order (integers numerically, then text)."""
     return wl.sort_item_ids(catalog(spark, base))
 
 
 def orphan_annotations(spark: SparkSession, base: str) -> DataFrame:
+    """Annotations outside the current sample, and whether the full dataset has their id."""
     t = Tables(spark, base)
     return wl.orphan_annotations(t.annotations, catalog(spark, base), items(spark, base))

@@ -12,10 +12,12 @@ WS = (r"\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
 
 
 def strip_sql(e: str) -> str:
+    """SQL that removes surrounding white space (Unicode spaces included)."""
     return rf"regexp_replace({e}, '\A[{WS}]+|[{WS}]+\z', '', 'g')"
 
 
 def canonical_id_sql(e: str) -> str:
+    """SQL for the canonical text form of an item id."""
     s = f"nullif({strip_sql(e)}, '')"
     plain = r"'^([+-]?)0*([0-9]+?)(?:\.0*)?$'"
     number = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"

@@ -41,46 +41,57 @@ def _corpus_job(spark: SparkSession, base: str, transform) -> DataFrame:
 
 
 def strip_markup(spark: SparkSession, base: str) -> DataFrame:
+    """Problem and feedback texts with HTML entities, tags and rendered KaTeX turned into prose and TeX."""
     return _corpus_job(spark, base, lambda c: text.strip_markup_rules(markup.parse_markup(c)))
 
 
 def repair_escapes(spark: SparkSession, base: str) -> DataFrame:
+    """Export feedback with damaged backslashes, escaped newlines and clipped command names repaired."""
     fi = spread(Tables(spark, base).feedback_items)
     return fi.select("row_id", text.repair_escapes("Generated_Feedback").alias("fixed_text"))
 
 
 def repair_escapes_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Escape repair over all problem and feedback texts of exports and logs."""
     return _corpus_job(spark, base, text.repair_escapes)
 
 
 def defragment_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Texts with escapes repaired, one-character lines rejoined, repeated lines dropped, single breaks
+    flattened."""
     return _corpus_job(spark, base, lambda c: text.defragment_lines(text.repair_escapes(c)))
 
 
 def canonicalize_math(spark: SparkSession, base: str) -> DataFrame:
+    """Texts with fractions, mixed numbers and operators rewritten as LaTeX commands."""
     return _corpus_job(spark, base, text.canonicalize_math)
 
 
 def normalize_text(spark: SparkSession, base: str) -> DataFrame:
+    """The whole repair (markup, escapes, lines, maths) of all problem and feedback texts; null gives ''."""
     return _corpus_job(spark, base, normalize)
 
 
 def format_math_latex(spark: SparkSession, base: str) -> DataFrame:
+    """Repaired texts in LaTeX display form: bare commands wrapped in $...$."""
     corpus = text_corpus(spark, base).withColumn("_clean", normalize("text"))
     return text.with_latex_display(corpus, "_clean", "result").drop("_clean")
 
 
 def format_math_plain(spark: SparkSession, base: str) -> DataFrame:
+    """Repaired texts in plain display form: Unicode operators and inline fractions."""
     corpus = text_corpus(spark, base).withColumn("_clean", normalize("text"))
     return corpus.withColumn("result", text.format_math_plain("_clean")).drop("_clean")
 
 
 def detect_math(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each export feedback text is shown as LaTeX or as plain text."""
     fi = Tables(spark, base).feedback_items
     return fi.select("row_id", text.detect_math("Generated_Feedback").alias("math_mode"))
 
 
 def extract_feedback(spark: SparkSession, base: str) -> DataFrame:
+    """The feedback text of each export row from its dict-literal cell, or the plain column as fallback."""
     fi = Tables(spark, base).feedback_items
     out = markup.extract_feedback(F.col("dict_generated_feedback"), F.col("Generated_Feedback"))
     return fi.select("row_id", out.alias("r")).select("row_id", "r.feedback", "r.source")
