@@ -9,9 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Runtime re-planning: coalesce small shuffle partitions, split skewed join
+    # partitions, and turn a sort-merge join into a broadcast join when the
+    # measured size of one side is small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Scan splits of at most 128 MB keep a task's input well inside executor memory.
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -24,7 +30,9 @@ def get_session(master: str | None = None, app_name: str = "rubrica",
     """Build (or reuse) a SparkSession with the settings the jobs are tuned for.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the
-    data (about 128-256 MB per shuffle partition); AQE coalesces small ones.
+    data: about the largest shuffle input divided by 128-256 MB (for example
+    8,000 for 1 TB of shuffled text). AQE coalesces partitions that turn out
+    small, so erring on the high side is cheap; too few partitions spill.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -65,3 +73,8 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the work folder for one run of a job."""
     return os.path.join(work_dir(spark), name, uuid.uuid4().hex)
+
+
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 192 * 1024 * 1024, minimum: int = 8) -> int:
+    """Shuffle partitions that give each task about ``target_bytes`` of shuffle input."""
+    return max(minimum, -(-shuffle_bytes // target_bytes))

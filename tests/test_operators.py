@@ -86,3 +86,10 @@ def test_log_items_numbered_without_gaps(spark, sf001):
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
     joined = review.join_logs_tasks(spark, sf001).count()
     assert joined == stats[2]
+
+
+def test_shuffle_partition_sizing():
+    from rubrica.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10 ** 6) == 8
+    assert shuffle_partitions_for(192 * 1024 * 1024 * 100) == 100
+    assert shuffle_partitions_for(192 * 1024 * 1024 * 100 + 1) == 101
