@@ -54,6 +54,11 @@ def item_consensus_rating(spark: SparkSession, base: str) -> DataFrame:
     return ax.item_consensus_rating(Tables(spark, base).annotations)
 
 
+def rating_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per teacher, criterion and week: how many ratings and their mean, to spot drifting raters."""
+    return ax.rating_drift(Tables(spark, base).annotations)
+
+
 def teacher_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per teacher and UTC day: saves (each delivery once), distinct items, first and last save."""
     return ax.teacher_daily_activity(Tables(spark, base).rating_submissions)

@@ -96,3 +96,8 @@ types AS (
 top AS (SELECT student_id, t AS top_feedback_type FROM (
   SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY n DESC, t) AS rk FROM types) WHERE rk = 1)
 SELECT b.*, top.top_feedback_type FROM base b LEFT JOIN top USING (student_id)"""
+
+RATING_DRIFT = f"""WITH {LONG_CTE}
+SELECT teacher_name, criterion, CAST(date_trunc('week', CAST(timezone('UTC', timestamp) AS DATE)) AS DATE) AS week,
+       count(*) AS ratings, avg(value) AS mean
+FROM rated GROUP BY 1, 2, 3"""

@@ -19,6 +19,7 @@ CASES = {
     "teacher_daily_activity": (insights.teacher_daily_activity, insights_sql.TEACHER_DAILY_ACTIVITY),
     "unmatched_logs": (insights.unmatched_logs, insights_sql.UNMATCHED_LOGS),
     "student_attempt_summary": (insights.student_attempt_summary, insights_sql.STUDENT_ATTEMPT_SUMMARY),
+    "rating_drift": (insights.rating_drift, insights_sql.RATING_DRIFT),
 }
 
 
