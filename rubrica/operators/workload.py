@@ -33,9 +33,16 @@ def sample_ids(catalog: DataFrame) -> DataFrame:
     return broadcast_if_small(ids)
 
 
-def annotated_keys(annotations: DataFrame) -> DataFrame:
-    """(teacher_name, dataset_name, item_id) of every saved rating, item_id as decimal text."""
-    return annotations.select(*PAIR, id_text("row_index").alias("item_id")).distinct()
+def annotated_keys(annotations: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """(teacher_name, dataset_name, item_id) of every saved rating, item_id as decimal text.
+
+    With ``catalog``, only ratings of sample ids are kept; the broadcast semi-join
+    filters them on the map side, so the de-duplication shuffles sampled keys only.
+    """
+    keys = annotations.select(*PAIR, id_text("row_index").alias("item_id"))
+    if catalog is not None:
+        keys = keys.join(sample_ids(catalog), ["dataset_name", "item_id"], "left_semi")
+    return keys.distinct()
 
 
 def assignment_pairs(assignments: DataFrame) -> DataFrame:
@@ -49,19 +56,18 @@ def pair_items(assignments: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def completed_items(annotations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rated ids that are in the current sample, per teacher and dataset."""
-    return annotated_keys(annotations).join(sample_ids(catalog), ["dataset_name", "item_id"], "left_semi") \
-        .select(*PAIR, "item_id")
+    return annotated_keys(annotations, catalog).select(*PAIR, "item_id")
 
 
 def pending_items(assignments: DataFrame, annotations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sample ids an assigned teacher has not rated yet."""
-    return pair_items(assignments, catalog).join(annotated_keys(annotations), [*PAIR, "item_id"], "left_anti") \
-        .select(*PAIR, "item_id")
+    return (pair_items(assignments, catalog).join(annotated_keys(annotations, catalog), [*PAIR, "item_id"], "left_anti")
+            .select(*PAIR, "item_id"))
 
 
 def item_status(assignments: DataFrame, annotations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every assigned pair's sample ids with ``done`` telling whether the teacher rated it."""
-    done = annotated_keys(annotations).withColumn("done", F.lit(True))
+    done = annotated_keys(annotations, catalog).withColumn("done", F.lit(True))
     return (pair_items(assignments, catalog).join(done, [*PAIR, "item_id"], "left")
             .withColumn("done", F.coalesce("done", F.lit(False))))
 
