@@ -51,11 +51,6 @@ def repair_escapes(spark: SparkSession, base: str) -> DataFrame:
     return fi.select("row_id", text.repair_escapes("Generated_Feedback").alias("fixed_text"))
 
 
-def repair_escapes_corpus(spark: SparkSession, base: str) -> DataFrame:
-    """Escape repair over all problem and feedback texts of exports and logs."""
-    return _corpus_job(spark, base, text.repair_escapes)
-
-
 def defragment_lines(spark: SparkSession, base: str) -> DataFrame:
     """Texts with escapes repaired, one-character lines rejoined, repeated lines dropped, single breaks
     flattened."""
