@@ -21,10 +21,14 @@ COMMIT_SCHEMA = "version long, path string, rows long"
 
 
 class VersionedTable:
+    """One writer's view of a versioned table; the commit list is read once and
+    refreshed after each of its own commits."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.commits_path = os.path.join(root, "_commits")
+        self._state: list[tuple[int, str, int]] | None = None
 
     def commits(self) -> DataFrame:
         try:
@@ -32,31 +36,33 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def state(self) -> list[tuple[int, str, int]]:
+        """(version, path, rows) per committed version, oldest first; one record per version.
+
+        The list grows by one entry per commit (per micro-batch for streams), so it
+        is small enough to hold on the driver.
+        """
+        if self._state is None:
+            rows = (self.commits().groupBy("version")
+                    .agg(F.min("path").alias("path"), F.min("rows").alias("rows"))
+                    .orderBy("version").collect())
+            self._state = [(r.version, r.path, r.rows) for r in rows]
+        return self._state
+
     def latest(self, before: int | None = None) -> tuple[int, str] | None:
         """(version, path) of the newest committed version, optionally below ``before``."""
-        c = self.commits()
-        if before is not None:
-            c = c.where(F.col("version") < before)
-        row = c.orderBy(F.col("version").desc()).select("version", "path").first()
-        return (row.version, row.path) if row else None
+        found = [(v, p) for v, p, _ in self.state() if before is None or v < before]
+        return found[-1] if found else None
 
     def has(self, version: int) -> bool:
-        return self.commits().where(F.col("version") == version).limit(1).count() > 0
+        return any(v == version for v, _, _ in self.state())
 
     def committed_paths(self, before: int | None = None) -> list[str]:
         """Paths of all committed versions (one per version), oldest first."""
-        c = self.commits()
-        if before is not None:
-            c = c.where(F.col("version") < before)
-        rows = c.groupBy("version").agg(F.min("path").alias("path")).orderBy("version").collect()
-        return [r.path for r in rows]
+        return [p for v, p, _ in self.state() if before is None or v < before]
 
     def committed_rows(self, before: int | None = None) -> int:
-        c = self.commits()
-        if before is not None:
-            c = c.where(F.col("version") < before)
-        got = c.groupBy("version").agg(F.min("rows").alias("rows")).agg(F.sum("rows")).first()[0]
-        return int(got or 0)
+        return sum(max(r, 0) for v, _, r in self.state() if before is None or v < before)
 
     def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None,
               count_rows: bool = False) -> str:
@@ -73,6 +79,7 @@ class VersionedTable:
         rows = self.spark.read.parquet(path).count() if count_rows else -1
         record = self.spark.createDataFrame([(version, path, rows)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._state = None
         return path
 
     def read(self, path: str, schema) -> DataFrame:
