@@ -85,8 +85,13 @@ def markup_to_text(text: str) -> str:
     if "<" not in decoded or ">" not in decoded:
         return decoded
     collector = _TextCollector()
-    collector.feed(decoded)
-    collector.close()
+    try:
+        collector.feed(decoded)
+        collector.close()
+    except Exception:
+        # A text the parser cannot take keeps its decoded form; the tag rules that
+        # follow still remove anything tag-shaped, so one odd row never fails a job.
+        return decoded
     return " ".join(collector.parts)
 
 
@@ -108,7 +113,8 @@ def feedback_from_literal(cell: str) -> tuple[str, str | None]:
     """('dict', value) / ('missing_key', '') / ('fallback', None) for one dict-literal cell."""
     try:
         value = ast.literal_eval(cell)
-    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+    except Exception:
+        # Anything that is not a readable Python literal falls back to the plain column.
         return "fallback", None
     if not isinstance(value, dict):
         return "fallback", None
