@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rubrica.functions import markup, text
@@ -125,3 +127,20 @@ def test_review_table_covers_every_assigned_sample_item(spark, sf001):
     assert got == want
     labels = table.select("label", "item_id", "status").collect()
     assert all(r.label.startswith(f"#{r.item_id} | ") and r.label.endswith(r.status) for r in labels)
+
+
+PIECES = list("<>&;#/\\\n\r\t *${}()[]+-=0123456789abcfrtimesdivldotsx") + [
+    "\u200b", "\u00d7", "\u00f7", "\u00a0", "<br>", "&amp;", "&#x27;", "<math>", "</p>", "\\frac", "katex-html",
+    '<span class="katex-html">', "<annotation encoding=\"application/x-tex\">"]
+texts_st = st.one_of(st.none(), st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(texts_st, min_size=1, max_size=25))
+def test_any_text_survives_every_stage(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+    out = (df.withColumn("n", texts.normalize("t")).withColumn("_p", text.display_prepare("n"))
+           .withColumn("latex", text.format_math_latex("_p")).withColumn("plain", text.format_math_plain("n"))
+           .withColumn("mode", text.detect_math("n")).collect())
+    assert len(out) == len(values)
+    assert all(r.n is not None and r.latex is not None and r.plain is not None for r in out)
