@@ -55,6 +55,7 @@ def test_materialize_items_writes_once_and_reuses(spark, sf001):
 
 def test_materialize_items_reuses_hand_made_table(spark, sf001):
     target = tempfile.mkdtemp(prefix="hand-")
+    # A made-up hand-edited table for the test.
     with open(os.path.join(target, "items.csv"), "w") as fh:
         fh.write('No,Soal,SPK,extra\n"1","edited problem",,"x"\n')
     out = review.materialize_items(spark, sf001, target).collect()
@@ -75,6 +76,7 @@ def test_csv_round_trip_keeps_nulls_blanks_and_breaks(spark):
 
 
 def test_load_catalog_resolves_each_export(spark):
+    # Two made-up exports for the test with differing headers.
     a = spark.createDataFrame([(1, "1", "p", "w", "c", "T")],
                               "row_id long, No string, Soal_x string, Student_Answer string, "
                               "correct_answer string, `Final Feedback-Type` string")

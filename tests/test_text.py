@@ -19,6 +19,7 @@ def run(spark, fn, values):
 
 
 def test_normalize_hand_traced(spark):
+    # Made-up damaged texts for the test, with the repairs traced by hand.
     cases = {
         None: "",
         "frac79": "\\frac{7}{9}",
@@ -35,6 +36,7 @@ def test_normalize_hand_traced(spark):
 
 
 def test_markup_drops_katex_html_and_scripts():
+    # A made-up KaTeX rendering for the test.
     html_text = ('<p>Hitung <span class="katex"><span class="katex-mathml"><math><semantics><mn>1</mn>'
                  '<annotation encoding="application/x-tex">\\frac{1}{2}</annotation></semantics></math></span>'
                  '<span class="katex-html" aria-hidden="true"><span>1</span><br><span>2</span></span></span>'
@@ -45,6 +47,7 @@ def test_markup_drops_katex_html_and_scripts():
 
 
 def test_display_hand_traced(spark):
+    # Made-up texts for the test.
     latex = {"Hitung \\frac{1}{2} dari 8": "Hitung$\\frac{1}{2}$dari 8", "\\(x\\)": "$x$", "": "", None: ""}
     df = spark.createDataFrame([(i, v) for i, v in enumerate(latex)], "i int, t string")
     got = [r.out for r in text.with_latex_display(df, "t", "out").orderBy("i").collect()]
@@ -88,6 +91,7 @@ def test_repair_escapes_hand_cases(spark):
 
 
 def test_extract_feedback_cells():
+    # Made-up dict-literal cells for the test, including broken ones.
     assert markup.feedback_from_literal("{'Feedback': 'hi'}") == ("dict", "hi")
     assert markup.feedback_from_literal("{'x': 1}") == ("missing_key", "")
     assert markup.feedback_from_literal("{bad") == ("fallback", None)
@@ -138,6 +142,7 @@ texts_st = st.one_of(st.none(), st.lists(st.sampled_from(PIECES), max_size=40).m
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(texts_st, min_size=1, max_size=25))
 def test_any_text_survives_every_stage(spark, values):
+    # Random made-up texts built from markup, entities, maths and control pieces.
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
     out = (df.withColumn("n", texts.normalize("t")).withColumn("_p", text.display_prepare("n"))
            .withColumn("latex", text.format_math_latex("_p")).withColumn("plain", text.format_math_plain("n"))
