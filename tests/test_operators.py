@@ -93,3 +93,18 @@ def test_shuffle_partition_sizing():
     assert shuffle_partitions_for(10 ** 6) == 8
     assert shuffle_partitions_for(192 * 1024 * 1024 * 100) == 100
     assert shuffle_partitions_for(192 * 1024 * 1024 * 100 + 1) == 101
+
+
+def test_spread_only_when_files_are_fewer_than_cores(spark):
+    import tempfile
+    from rubrica.operators.partitioning import spread
+    cores = spark.sparkContext.defaultParallelism
+    few = tempfile.mkdtemp(prefix="few-")
+    spark.range(100).coalesce(1).write.mode("append").parquet(few)
+    many = tempfile.mkdtemp(prefix="many-")
+    spark.range(1000).repartition(cores + 2).write.mode("append").parquet(many)
+    spread_plan = spread(spark.read.parquet(few))._jdf.queryExecution().optimizedPlan().toString()
+    kept_plan = spread(spark.read.parquet(many))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" in spread_plan
+    assert "Repartition" not in kept_plan
+    assert spread(spark.read.parquet(few)).count() == 100
