@@ -99,12 +99,16 @@ def open_review_sessions(assignments: DataFrame, annotations: DataFrame, catalog
 
 
 def annotation_progress(assignments: DataFrame, annotations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per assigned pair: annotated, total (sample rows), remaining, clamped ratio, done."""
+    """Per assigned pair: annotated, total (sample rows), remaining, clamped ratio, done.
+
+    The per-dataset totals are one row per dataset; AQE broadcasts them on their
+    measured size, so no hint is needed.
+    """
     per_dataset = catalog.groupBy("dataset_name").agg(
         F.count(F.lit(1)).alias("total"), F.count_distinct("item_id").alias("ids"))
     annotated = completed_items(annotations, catalog).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("annotated"))
     rows = (assignment_pairs(assignments)
-            .join(F.broadcast(per_dataset), "dataset_name", "left")
+            .join(per_dataset, "dataset_name", "left")
             .join(annotated, PAIR, "left")
             .select(*PAIR,
                     F.coalesce("annotated", F.lit(0)).cast("long").alias("annotated"),
