@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rubrica.operators import items as it
 from rubrica.operators import joins, sampling, sequence
 from rubrica.plans import review
 from rubrica.sources.tables import Tables

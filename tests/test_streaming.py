@@ -1,6 +1,5 @@
 """Streaming batch bodies: any batch boundaries, replays and restarts give the batch result."""
 
-import os
 import tempfile
 
 import pytest
