@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubrica.llm.components import connected_components, link_forest, with_smallest
+from rubrica.llm.hashing import BASE, StringHashes, mixed
 from rubrica.llm.storage import written
 from rubrica.llm.tiles import in_tiles
 
@@ -23,23 +24,8 @@ SIMILAR = 75  # per cent
 BANDS, ROWS = 30, 5
 SLACK = 0.15  # over four standard deviations of a signature's estimate
 TILE_SHINGLES = 1 << 20
-BASE = np.uint64(0x9E3779B97F4A7C15)
 UNIVERSAL = np.random.default_rng(5).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
-_powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(29))
-
-
-def _power_tables(size: int) -> list[np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2**64."""
-    if len(_powers[0]) < size:
-        inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-        _powers[:] = [np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(2 * size, b)))) for b in (BASE, inverse)]
-    return _powers
 
 
 def shingles(text: bytes, size: int = SHINGLE) -> np.ndarray:
@@ -49,14 +35,12 @@ def shingles(text: bytes, size: int = SHINGLE) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
-    powers, inverses = _power_tables(len(data))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[:len(data)], dtype=np.uint64)))
-    words = _mixed((sums[ends] - sums[starts]) * inverses[starts])
+    words = mixed(StringHashes(data)(starts, ends))
     size = min(size, len(words))
     runs = np.zeros(len(words) - size + 1, dtype=np.uint64)
     for i in range(size):
         runs = runs * BASE + words[i:len(words) - size + 1 + i]
-    return np.unique(_mixed(runs + np.uint64(size)))
+    return np.unique(mixed(runs + np.uint64(size)))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -78,8 +62,8 @@ def _sketch(texts: pa.Array) -> pa.Array:
             continue
         keys = np.arange(BANDS, dtype=np.uint64)
         for row in signature(found).reshape(BANDS, ROWS).T:
-            keys = _mixed(keys * BASE + row)
-        out.append((len(found), _mixed(found + np.uint64(len(found))).sum(dtype=np.uint64).astype(np.int64), keys.view(np.int64)))
+            keys = mixed(keys * BASE + row)
+        out.append((len(found), mixed(found + np.uint64(len(found))).sum(dtype=np.uint64).astype(np.int64), keys.view(np.int64)))
     counts, same, bands = zip(*out) if out else ((), (), ())
     return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(same, pa.int64()),
                                        pa.array(bands, pa.list_(pa.int64()))], fields=list(SKETCH))
