@@ -16,14 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rubrica.llm.words import PLAIN, plain_words
 
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
 SAMPLE_EVERY = 8
-SPANS = "array<struct<start:int,end:int>>"
-FOUND = f"struct<n_words:bigint,spans:{SPANS},items:array<string>>"
+SPANS = T.ArrayType(T.StructType().add("start", "integer").add("end", "integer"))
+FOUND = T.StructType().add("n_words", "long").add("spans", SPANS).add("items", T.ArrayType(T.StringType()))
 
 
 class Windows:
@@ -185,7 +186,7 @@ def _merged(spans: pa.Array) -> pa.Array:
     return pa.array(out, spans.type)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, cuts in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):

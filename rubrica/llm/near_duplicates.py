@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rubrica.llm.components import connected_components, link_forest, with_smallest
 from rubrica.llm.hashing import BASE, StringHashes, mixed
@@ -52,7 +53,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 SKETCH = pa.struct([("n_shingles", pa.int64()), ("same", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
 
-@F.arrow_udf("struct<n_shingles:bigint,same:bigint,bands:array<bigint>>")
+@F.arrow_udf(T.StructType().add("n_shingles", "long").add("same", "long").add("bands", T.ArrayType(T.LongType())))
 def _sketch(texts: pa.Array) -> pa.Array:
     out = []
     for text in texts.cast(pa.binary()):

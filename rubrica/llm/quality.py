@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rubrica.llm.storage import written
 
@@ -42,7 +43,7 @@ def statistics(text: bytes) -> list[float]:
     return [float(np.log1p(len(words))), float(np.log1p(size / n)), *np.arcsin(np.sqrt(shares)).tolist()]
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def _statistics(texts: pa.Array) -> pa.Array:
     return pa.array([statistics(t.as_buffer().to_pybytes() if t.is_valid else b"") for t in texts.cast(pa.binary())],
                     pa.list_(pa.float64()))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rubrica.llm.hashing import StringHashes, mixed
 from rubrica.llm.storage import written
@@ -49,7 +50,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, ...]:
     return short[place[first]].view(np.int64), first, last, context.view(np.int64)
 
 
-@F.arrow_udf("array<struct<anchor:bigint,first:bigint,last:bigint,context:bigint>>")
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("anchor", "first", "last", "context")])))
 def _anchors(texts: pa.Array) -> pa.Array:
     found = [anchors(t.as_buffer().to_pybytes()) if t.is_valid else anchors(b"") for t in texts.cast(pa.binary())]
     columns = [pa.array(np.concatenate(c) if c else [], pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 4
@@ -57,7 +58,7 @@ def _anchors(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["anchor", "first", "last", "context"]))
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(T.ArrayType(T.BinaryType()))
 def _cut_out(texts: pa.Array, places: pa.Array) -> pa.Array:
     """The contexts of the given runs of strings."""
     return pa.array([[text[p["first"]:p["last"] + LENGTH] for p in row]
@@ -88,7 +89,8 @@ SPANS = pa.struct([("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("star
                    ("kept", pa.binary())])
 
 
-@F.arrow_udf("struct<n_bytes:bigint,spans:array<struct<start:bigint,end:bigint>>,kept:binary>")
+@F.arrow_udf(T.StructType().add("n_bytes", "long").add(
+    "spans", T.ArrayType(T.StructType().add("start", "long").add("end", "long"))).add("kept", "binary"))
 def _removed(texts: pa.Array, starts: pa.Array) -> pa.Array:
     """Removed spans and the remaining bytes, from the ranges of starts of repeated strings."""
     out = []
