@@ -16,7 +16,7 @@ def with_smallest(df: DataFrame, by: str | list[str], value: str, into: str, at_
     """
     keys = [by] if isinstance(by, str) else by
     smallest = (df.groupBy(*keys).agg(F.min(value).alias(into), F.count("*").alias("group_size"))
-                .where(F.col("group_size") >= at_least).drop("group_size").repartition(into))
+                .where(F.col("group_size") >= at_least).drop("group_size").repartition(*keys, into))
     return df.join(smallest, keys)
 
 
