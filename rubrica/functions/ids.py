@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 # separators U+001C-U+001F and the Unicode space characters.
 WHITESPACE_CLASS = (r"\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
                     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}")
-_STRIP = rf"\A[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z"
+# The end is matched from its first blank only, so a long run of blanks inside a text is passed once.
+_STRIP = rf"\A[{WHITESPACE_CLASS}]+|(?<![{WHITESPACE_CLASS}])[{WHITESPACE_CLASS}]+\z"
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A plain integer, possibly with leading zeros and a zero fraction: sign, digits without leading zeros.
-_PLAIN_INTEGER = r"^([+-]?)0*([0-9]+?)(?:\.0*)?$"
+_FINISHED = r"^(0|-?[1-9][0-9]*)$"
+_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+# Longest number that an exponent may write out; ids like 1e999999999 stay text.
+MOST_DIGITS = 1000
 
 
 def _c(col) -> Column:
@@ -35,20 +38,35 @@ def canonical_id(col) -> Column:
     """Canonical text form of an item id.
 
     ``1``, ``1.0``, `` 1.0 ``, ``007`` and ``1e3`` become ``1``, ``1``, ``1``, ``7`` and ``1000``;
-    other text (``1.5``, ``Q-12``) is only stripped; blank becomes null. Plain
-    integers (optionally with a zero fraction) are rewritten digit by digit, so
-    long ids keep every digit; other decimal forms go through decimal(38, 18)
-    and are left as text when out of that range.
+    other text (``1.5``, ``Q-12``) is only stripped; blank becomes null. Numbers are
+    rewritten digit by digit, so none is rounded.
     """
-    s = F.nullif(strip_ws(col), F.lit(""))
-    sign = F.regexp_extract(s, _PLAIN_INTEGER, 1)
-    magnitude = F.regexp_extract(s, _PLAIN_INTEGER, 2)
-    plain = F.when((sign == "-") & (magnitude != "0"), F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
-    value = s.try_cast("decimal(38,18)")
-    whole = value.cast("decimal(38,0)").try_cast("string")
-    return (F.when(s.rlike(_PLAIN_INTEGER), plain)
-            .when(s.rlike(_NUMBER) & (value == F.floor(value)) & whole.isNotNull(), whole)
-            .otherwise(s))
+    stripped = F.nullif(strip_ws(col), F.lit(""))
+    return F.when(stripped.rlike(_FINISHED) | ~stripped.rlike(_NUMBER), stripped).otherwise(_with(stripped, _written_out))
+
+
+def _with(value: Column, then) -> Column:
+    """``then(value)``, computing ``value`` once however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _written_out(text: Column) -> Column:
+    """A decimal number as an integer in plain digits, or as it is if it has a fraction or too many digits."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, i) for i in range(1, 5))
+    # The value is ``digits`` with ``zeros`` zeros after it, or cut by as many digits that must be zeros.
+    parts = F.struct(F.regexp_replace(F.concat(whole, fraction), "^0+", "").alias("digits"),
+                     (F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("long")) - F.length(fraction)).alias("zeros"),
+                     F.when(sign == "-", F.lit("-")).otherwise(F.lit("")).alias("sign"))
+
+    def integer(n: Column) -> Column:
+        digits, zeros = n["digits"], n["zeros"]
+        last = F.length(F.rtrim(digits, F.lit("0")))
+        return (F.when(digits == "", F.lit("0"))
+                .when(zeros.between(0, MOST_DIGITS), F.concat(n["sign"], F.rpad(digits, (F.length(digits) + zeros).cast("int"), F.lit("0"))))
+                .when((zeros < 0) & (F.length(digits) + zeros >= last),
+                      F.concat(n["sign"], F.substring(digits, F.lit(1), (F.length(digits) + zeros).cast("int")))))
+
+    return F.coalesce(_with(parts, integer), text)
 
 
 def id_text(col) -> Column:

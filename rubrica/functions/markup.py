@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import ast
 import html
-from html.parser import HTMLParser
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -17,82 +17,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Elements that never have content, so they never open a nesting level.
-VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Elements whose opening tag starts a new line, and those whose closing tag does.
-BREAK_BEFORE = {"br", "p", "div", "li"}
-BREAK_AFTER = {"p", "div", "li"}
-TEX_ENCODING = "application/x-tex"
-
-
-class _TextCollector(HTMLParser):
-    """Keeps readable text and the TeX source of formulas.
-
-    Subtrees whose class names KaTeX's rendered HTML (``katex-html``) are
-    skipped, as are script and style bodies. Inside ``<math>`` only the
-    ``application/x-tex`` annotation is kept.
-    """
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.parts: list[str] = []
-        self.hidden = 0          # depth inside a skipped subtree
-        self.math = 0            # depth inside <math>
-        self.tex = False         # inside a TeX annotation
-
-    def handle_starttag(self, tag, attrs):
-        nests = tag not in VOID_TAGS
-        if self.hidden:
-            self.hidden += nests
-            return
-        values = dict(attrs)
-        if "katex-html" in (values.get("class") or "") or tag in ("script", "style"):
-            self.hidden = 1 if nests else 0
-            return
-        if tag == "math":
-            self.math += 1
-        elif tag == "annotation" and values.get("encoding") == TEX_ENCODING:
-            self.tex = True
-        elif tag in BREAK_BEFORE:
-            self.parts.append("\n")
-
-    def handle_startendtag(self, tag, attrs):
-        if not self.hidden and tag in BREAK_BEFORE:
-            self.parts.append("\n")
-
-    def handle_endtag(self, tag):
-        if self.hidden:
-            self.hidden -= tag not in VOID_TAGS
-            return
-        if tag == "annotation" and self.tex:
-            self.tex = False
-            self.parts.append(" ")
-        elif tag == "math":
-            self.math = max(0, self.math - 1)
-        elif tag in BREAK_AFTER:
-            self.parts.append("\n")
-
-    def handle_data(self, data):
-        if self.hidden or (self.math and not self.tex):
-            return
-        if data.strip():
-            self.parts.append(data)
+# A tag has a name right after the bracket, and attributes with values or none, so that
+# "x < 5 dan y > 3" and "a <b dan c> d" are text.
+TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\s+[\w:-]+\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'<>]+))*)\s*(/?)>""")
+COMMENT = re.compile(r"<!--.*?-->|<!doctype[^>]*>", re.S | re.I)
+LINES = frozenset("br p div li ul ol tr table h1 h2 h3 h4 h5 h6".split())
+WITHOUT_END = frozenset("br hr img input link meta wbr".split())
+UNSEEN = re.compile(r"katex-html", re.I)
+
+
+def _shows(name: str, attributes: str, shown: bool) -> bool:
+    """Whether the text inside an element is part of what a reader should get."""
+    if name == "annotation":
+        return "application/x-tex" in attributes
+    return shown and name not in ("script", "style", "math") and not UNSEEN.search(attributes)
+
+
+def _readable(text: str) -> str:
+    """The text between tags, with line breaks for blocks and formulas as $TeX$."""
+    out, open_elements, end = [], [("", True)], 0
+    for tag in TAG.finditer(text):
+        if open_elements[-1][1]:
+            out.append(text[end:tag.start()])
+        end = tag.end()
+        closing, name, attributes, empty = tag[1], tag[2].lower(), tag[3], tag[4]
+        shown = open_elements[-1][1]
+        if name == "annotation" and (shown if closing else _shows(name, attributes, shown)):
+            out.append("$")
+        elif name in LINES and shown:
+            out.append("\n")
+        if closing:
+            # An end tag closes what was left open inside it; one without a start closes nothing.
+            at = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), None)
+            del open_elements[len(open_elements) if at is None else at:]
+        elif not empty and name not in WITHOUT_END:
+            open_elements.append((name, _shows(name, attributes, shown)))
+    return "".join(out) + (text[end:] if open_elements[-1][1] else "")
 
 
 def markup_to_text(text: str) -> str:
-    """Decode entities; when the text has tags, keep only its readable text and TeX."""
-    decoded = html.unescape(text)
-    if "<" not in decoded or ">" not in decoded:
-        return decoded
-    collector = _TextCollector()
-    try:
-        collector.feed(decoded)
-        collector.close()
-    except Exception:
-        # A text the parser cannot take keeps its decoded form; the tag rules that
-        # follow still remove anything tag-shaped, so one odd row never fails a job.
-        return decoded
-    return " ".join(collector.parts)
+    """Readable text of HTML. Tags may have been escaped once, so they are looked for again after decoding."""
+    for _ in range(2):
+        text = html.unescape(_readable(COMMENT.sub("", text)))
+        if not TAG.search(text):
+            break
+    return text
 
 
 @pandas_udf(StringType())
@@ -123,7 +92,12 @@ def feedback_from_literal(cell: str) -> tuple[str, str | None]:
     found = value[FEEDBACK_KEY]
     if found is None:
         return "dict", None
-    return "dict", found if isinstance(found, str) else str(found)
+    return "dict", _valid(found if isinstance(found, str) else str(found))
+
+
+def _valid(text: str) -> str:
+    """Surrogate escapes, two to a character as JSON writes them, as that character; a lone one as U+FFFD."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 @pandas_udf(StructType([StructField("source", StringType()), StructField("feedback", StringType())]))

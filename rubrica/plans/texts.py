@@ -14,24 +14,18 @@ from rubrica.plans import review, store
 from rubrica.sources.tables import Tables
 
 
-def normalize(col) -> Column:
-    """The whole repair: markup, escapes, line fragments, maths; null becomes ''."""
-    c = F.col(col) if isinstance(col, str) else col
-    return text.normalize_after_markup(text.strip_markup_rules(markup.parse_markup(c)))
-
-
 def _cells(*pairs) -> Column:
     return F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("text")) for name in pairs])
 
 
 def text_corpus(spark: SparkSession, base: str) -> DataFrame:
-    """Problem and feedback texts of the model exports and the tutoring logs in long form:
+    """All item texts of the model exports and the tutoring logs in long form:
     (table_name, row_key, column_name, text)."""
     t = Tables(spark, base)
     fi = t.feedback_items.select(F.lit("feedback_items").alias("table_name"), F.col("row_id").alias("row_key"),
-                                 _cells("Soal", "Generated_Feedback").alias("cells"))
+                                 _cells("Soal", "Jawaban", "Jawaban_Salah", "Generated_Feedback", "dict_generated_feedback").alias("cells"))
     logs = t.student_logs.select(F.lit("student_logs").alias("table_name"), F.col("log_id").alias("row_key"),
-                                 _cells("question", "feedback_given").alias("cells"))
+                                 _cells("question", "student_answer", "feedback_given").alias("cells"))
     return spread(fi.unionByName(logs)).select("table_name", "row_key", F.inline("cells"))
 
 
@@ -42,7 +36,7 @@ def _corpus_job(spark: SparkSession, base: str, transform) -> DataFrame:
 
 def strip_markup(spark: SparkSession, base: str) -> DataFrame:
     """Problem and feedback texts with HTML entities, tags and rendered KaTeX turned into prose and TeX."""
-    return _corpus_job(spark, base, lambda c: text.strip_markup_rules(markup.parse_markup(c)))
+    return _corpus_job(spark, base, text.strip_markup)
 
 
 def repair_escapes(spark: SparkSession, base: str) -> DataFrame:
@@ -64,18 +58,18 @@ def canonicalize_math(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, base: str) -> DataFrame:
     """The whole repair (markup, escapes, lines, maths) of all problem and feedback texts; null gives ''."""
-    return _corpus_job(spark, base, normalize)
+    return _corpus_job(spark, base, text.normalize_text)
 
 
 def format_math_latex(spark: SparkSession, base: str) -> DataFrame:
     """Repaired texts in LaTeX display form: bare commands wrapped in $...$."""
-    corpus = text_corpus(spark, base).withColumn("_clean", normalize("text"))
-    return text.with_latex_display(corpus, "_clean", "result").drop("_clean")
+    corpus = text_corpus(spark, base).withColumn("_clean", text.normalize_text("text"))
+    return corpus.withColumn("result", text.format_math_latex("_clean")).drop("_clean")
 
 
 def format_math_plain(spark: SparkSession, base: str) -> DataFrame:
     """Repaired texts in plain display form: Unicode operators and inline fractions."""
-    corpus = text_corpus(spark, base).withColumn("_clean", normalize("text"))
+    corpus = text_corpus(spark, base).withColumn("_clean", text.normalize_text("text"))
     return corpus.withColumn("result", text.format_math_plain("_clean")).drop("_clean")
 
 
@@ -99,7 +93,7 @@ def clean_items(items: DataFrame) -> DataFrame:
     """Items with repaired problem, answer and feedback texts beside the raw ones."""
     out = items
     for src, dst in CLEANED:
-        out = out.withColumn(dst, normalize(src))
+        out = out.withColumn(dst, text.normalize_text(src))
     return out
 
 
@@ -120,14 +114,14 @@ def review_rows(catalog: DataFrame) -> DataFrame:
     rows = first.select(
         "dataset_name", "item_id", "No", "SPK", "SAL",
         it.feedback_type_expr(first.columns).alias("feedback_type"),
-        normalize(fields["problem"]).alias("_problem"),
-        normalize(fields["correct_answer"]).alias("_answer"),
+        text.normalize_text(fields["problem"]).alias("_problem"),
+        text.normalize_text(fields["correct_answer"]).alias("_answer"),
         fields["student_answer"].alias("student_answer"),
-        normalize(F.coalesce(feedback["feedback"], F.lit(""))).alias("_feedback"))
+        text.normalize_text(F.coalesce(feedback["feedback"], F.lit(""))).alias("_feedback"))
     rows = rows.withColumn("math_mode", text.detect_math("_feedback"))
-    rows = text.with_latex_display(rows, "_problem", "problem_display")
-    rows = text.with_latex_display(rows, "_answer", "answer_display")
-    rows = text.with_latex_display(rows, "_feedback", "_feedback_latex")
+    rows = rows.withColumn("problem_display", text.format_math_latex("_problem"))
+    rows = rows.withColumn("answer_display", text.format_math_latex("_answer"))
+    rows = rows.withColumn("_feedback_latex", text.format_math_latex("_feedback"))
     rows = rows.withColumn("feedback_display", F.when(F.col("math_mode") == "latex", F.col("_feedback_latex"))
                            .otherwise(text.format_math_plain("_feedback")))
     return rows.drop("_problem", "_answer", "_feedback", "_feedback_latex")

@@ -1,7 +1,7 @@
 """Canonical ids and id order against independent Python implementations."""
 
 import re
-from decimal import Decimal, InvalidOperation
+from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -14,29 +14,19 @@ SPACES = " \t\n 　 "
 
 
 def python_canonical(value):
-    """The canonical-id rule written with Python's decimal module."""
-    if value is None:
-        return None
-    text = value.strip()
-    if not text:
-        return None
+    """The canonical id by exact fractions: any number of digits, exponents up to the documented limit."""
+    text = (value or "").strip()
     if NUMBER.fullmatch(text):
-        try:
-            number = Decimal(text)
-        except InvalidOperation:
-            return text
-        if number == number.to_integral_value() and abs(number) < Decimal(10) ** 20:
-            return str(int(number))
-        if number == number.to_integral_value() and re.fullmatch(r"[+-]?[0-9]+(\.0*)?", text):
-            return str(int(number))
-    return text
+        number = Fraction(text)
+        return str(number.numerator) if number.denominator == 1 else text
+    return text or None
 
 
 ids = st.one_of(
     st.integers(-10 ** 25, 10 ** 25).map(str),
     st.builds(lambda a, z: f"{a}.{'0' * z}", st.integers(-10 ** 6, 10 ** 6), st.integers(0, 3)),
     st.builds(lambda a, b: f"{a}.{b}", st.integers(0, 999), st.integers(0, 999)),
-    st.builds(lambda a, e: f"{a}e{e}", st.integers(-99, 99), st.integers(-3, 6)),
+    st.builds(lambda a, e: f"{a}e{e}", st.integers(-99000, 99000), st.integers(-30, 60)),
     st.builds(lambda z, a: "0" * z + str(a), st.integers(1, 4), st.integers(0, 999)),
     st.text(alphabet="0123456789.-+eQ_ ab", max_size=8),
     st.none(),
@@ -57,7 +47,8 @@ def test_canonical_id_matches_decimal_rule(spark, values):
 
 def test_canonical_examples(spark):
     cases = {"1.0": "1", " 007 ": "7", "1e3": "1000", "1.5": "1.5", "Q-12": "Q-12", "-0": "0", "  ": None,
-             "12.": "12", "+5": "5", "1_000": "1_000", "inf": "inf",
+             "12.": "12", "+5": "5", "1_000": "1_000", "inf": "inf", "1e25": "1" + "0" * 25, "1e-20": "1e-20",
+             "1.0000000000000000001": "1.0000000000000000001", "1e999999999": "1e999999999", "0e999999999": "0",
              "00123456789012345678901234567890": "123456789012345678901234567890"}
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r.v: r.c for r in df.select("v", canonical_id("v").alias("c")).collect()}

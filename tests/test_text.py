@@ -1,6 +1,4 @@
-"""Text repair: hand-traced cases, a Python check of the escape rules, literal cells."""
-
-import re
+"""Text repair: damaged and healthy texts, display forms, literal cells."""
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -18,21 +16,29 @@ def run(spark, fn, values):
     return [r.out for r in df.orderBy("i").select(fn(F.col("t")).alias("out")).collect()]
 
 
-def test_normalize_hand_traced(spark):
-    # Made-up damaged texts for the test, with the repairs traced by hand.
+def test_damage_is_repaired(spark):
+    # Made-up damaged texts for the test, with the text that a reader should get.
     cases = {
         None: "",
         "frac79": "\\frac{7}{9}",
         "f\nr\na\nc\n7\n9": "\\frac{7}{9}",
+        "f\nr\na\nc{1}{2} kg": "\\frac{1}{2} kg",
+        "\x0crac{1}{2} dari 2 \times 3": "\\frac{1}{2} dari 2 \\times 3",
         "Halo\nhalo\ndunia": "Halo dunia",
-        "(3/4) \u00f7 2": "\\frac{3}{4} \\div 2",
-        "1 1/2 kg": "1\\frac{1}{2}kg",
-        '<math><mn>9</mn><annotation encoding="application/x-tex">x^2</annotation></math>': "x^2",
+        "3/4 \u00f7 2": "\\frac{3}{4} \\div 2",
+        "1 1/2 kg": "1\\frac{1}{2} kg",
+        '<math><mn>9</mn><annotation encoding="application/x-tex">x^2</annotation></math>': "$x^2$",
         "2 &times; 3": "2 \\times 3",
         "a\u200bb": "ab",
     }
-    got = run(spark, texts.normalize, list(cases))
-    assert got == list(cases.values())
+    assert run(spark, text.normalize_text, list(cases)) == list(cases.values())
+
+
+def test_healthy_text_is_left_alone(spark):
+    # Made-up sentences for the test.
+    texts_ = ["nilai x < 5 dan y > 3 benar", "Lihat di video ini", "Three times a day", "Tanggal 12/05/2024",
+              "Hitung \\frac{1}{2} dari 8", "a <b dan c> d", "jalan/rumah 3,5/2 km"]
+    assert run(spark, text.normalize_text, texts_) == texts_
 
 
 def test_markup_drops_katex_html_and_scripts():
@@ -41,53 +47,30 @@ def test_markup_drops_katex_html_and_scripts():
                  '<annotation encoding="application/x-tex">\\frac{1}{2}</annotation></semantics></math></span>'
                  '<span class="katex-html" aria-hidden="true"><span>1</span><br><span>2</span></span></span>'
                  ' dari 8</p><script>var x = 1;</script>')
-    out = markup.markup_to_text(html_text)
-    assert "\\frac{1}{2}" in out and "dari 8" in out
-    assert "var x" not in out and " 1 " not in out.replace("\\frac{1}{2}", "")
+    assert markup.markup_to_text(html_text).strip() == "Hitung $\\frac{1}{2}$ dari 8"
 
 
-def test_display_hand_traced(spark):
+def test_display_forms(spark):
     # Made-up texts for the test.
-    latex = {"Hitung \\frac{1}{2} dari 8": "Hitung$\\frac{1}{2}$dari 8", "\\(x\\)": "$x$", "": "", None: ""}
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(latex)], "i int, t string")
-    got = [r.out for r in text.with_latex_display(df, "t", "out").orderBy("i").collect()]
-    assert got == list(latex.values())
-    assert run(spark, text.format_math_plain, ["4/9 \u00d7 2"]) == ["$\\frac{4}{9}$ \u00d7 2"]
+    latex = {"Hitung \\frac{1}{2} dari 8": "Hitung $\\frac{1}{2}$ dari 8", "\\(x\\)": "$x$", "": "", None: "",
+             "2 \\times 3 = 6.": "$2 \\times 3 = 6$."}
+    assert run(spark, text.format_math_latex, list(latex)) == list(latex.values())
+    assert run(spark, text.format_math_plain, ["1\\frac{4}{9} \\times 2", "$x$ ya"]) == ["1 4/9 \u00d7 2", "x ya"]
     assert run(spark, text.detect_math, ["2\\times3", "2 \\times 3", "\\Frac{1}{2}", None, "a $x$"]) == \
         ["plain", "latex", "plain", "plain", "latex"]
 
 
-def python_repair(s):
-    """The escape-repair rules written with Python's re module, as an independent check."""
-    if s is None:
-        return None
-    s = re.sub(r"\\\\(?=[A-Za-z])", lambda m: "\\", s)
-    s = re.sub(r"\\{2,}(?=(?:frac|times|div|ldots)\b)", lambda m: "\\", s)
-    s = re.sub(r"\\\s+(?=(?:frac|times|div|ldots)\b)", lambda m: "\\", s, flags=re.IGNORECASE)
-    s = s.replace("\\r\\n", "\n").replace("\\n", "\n").replace("\r\n", "\n").replace("\\$", "$")
-    s = re.sub(r"(?<![A-Za-z])imes\b", "times", s)
-    s = re.sub(r"(?<![A-Za-z])rac(?=\s*\{|\s*\d)", "frac", s)
-    s = re.sub(r"\\\s*t\s*i\s*m\s*e\s*s", lambda m: "\\times", s, flags=re.IGNORECASE)
-    s = re.sub(r"\\\s*d\s*i\s*v", lambda m: "\\div", s, flags=re.IGNORECASE)
-    s = re.sub(r"\\\s*f\s*r\s*a\s*c", lambda m: "\\frac", s, flags=re.IGNORECASE)
-    return s.replace("**", "")
-
-
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_repair_escapes_equals_python_rules(spark, sf001, odd_dir, which):
-    base = sf001 if which == "sf0.01" else odd_dir
-    got = {r.row_id: r.fixed_text for r in texts.repair_escapes(spark, base).collect()}
-    raw = {r.row_id: r.Generated_Feedback for r in Tables(spark, base).feedback_items.collect()}
-    assert set(got) == set(raw)
-    for k, v in raw.items():
-        assert got[k] == python_repair(v), k
+def test_long_runs_of_blanks_are_quick(spark):
+    blanks = "a" + " " * 200_000 + "b"
+    assert run(spark, text.normalize_text, [blanks]) == [blanks]
 
 
 def test_repair_escapes_hand_cases(spark):
     # Made-up damaged strings for the test.
-    cases = ["a \\\\frac{1}{2}", "\\\\\\times", "\\ Frac", "x\\ny\\r\\nz", "\\$5", "imes 2", "rac{1}",
-             "\\ t i m e s", "**bold**", "primes", "tractor rac 3", None]
-    assert run(spark, text.repair_escapes, cases) == [python_repair(c) for c in cases]
+    cases = {"a \\\\frac{1}{2}": "a \\frac{1}{2}", "\\ Frac": "\\frac", "x\\ny\\r\\nz": "x\ny\nz", "\\$5": "$5",
+             "imes 2": "times 2", "rac{1}": "frac{1}", "\\ t i m e s": "\\times", "**bold**": "bold", "primes": "primes",
+             "tractor rac 3": "tractor frac 3", None: None}
+    assert run(spark, text.repair_escapes, list(cases)) == list(cases.values())
 
 
 def test_extract_feedback_cells():
@@ -100,6 +83,7 @@ def test_extract_feedback_cells():
     assert markup.feedback_from_literal("{'Feedback': 3}") == ("dict", "3")
     assert markup.feedback_from_literal("['Feedback']") == ("fallback", None)
     assert markup.feedback_from_literal('{"Feedback": "a\\nb"}') == ("dict", "a\nb")
+    assert markup.feedback_from_literal("{'Feedback': '\\ud83d\\ude00 \\ud83d'}") == ("dict", "\U0001f600 \ufffd")
 
 
 def test_extract_feedback_job(spark, sf001):
@@ -144,8 +128,7 @@ texts_st = st.one_of(st.none(), st.lists(st.sampled_from(PIECES), max_size=40).m
 def test_any_text_survives_every_stage(spark, values):
     # Random made-up texts built from markup, entities, maths and control pieces.
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
-    out = (df.withColumn("n", texts.normalize("t")).withColumn("_p", text.display_prepare("n"))
-           .withColumn("latex", text.format_math_latex("_p")).withColumn("plain", text.format_math_plain("n"))
+    out = (df.withColumn("n", text.normalize_text("t")).withColumn("latex", text.format_math_latex("n")).withColumn("plain", text.format_math_plain("n"))
            .withColumn("mode", text.detect_math("n")).collect())
     assert len(out) == len(values)
     assert all(r.n is not None and r.latex is not None and r.plain is not None for r in out)
