@@ -74,6 +74,15 @@ def batch_winners(batch: DataFrame) -> DataFrame:
         F.min("submission_id").alias("_first_sub"))
 
 
+PARTITION = "dataset_part"
+
+
+def with_partition(annotations: DataFrame) -> DataFrame:
+    """``annotations`` with a column to partition files by. A partition column turns '' into null, so
+    ``dataset_name`` itself stays in the files."""
+    return annotations.withColumn(PARTITION, F.col("dataset_name"))
+
+
 def upsert(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """Insert or replace ``batch`` saves into ``snapshot`` on K.
 

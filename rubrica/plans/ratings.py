@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rubrica.functions.ids import id_order, strip_ws
@@ -20,6 +21,7 @@ from rubrica.operators.sequence import rank_in_order
 from rubrica.plans import review
 from rubrica.schemas import ANNOTATION_COLUMNS, RATINGS, TABLES
 from rubrica.session import new_output_dir, work_dir
+from rubrica.sources.csv_items import write_csv
 from rubrica.sources.tables import Tables
 from rubrica.sources.versioned import VersionedTable
 
@@ -28,13 +30,11 @@ ANNOTATIONS_SCHEMA = TABLES["annotations"]
 
 # ---- reusable job bodies (paths in, tables out) ---------------------------------------------
 
-def split_saves(subs: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
-    """Validate saves and write accepted ones and rejected ones (with reasons) to two folders."""
+def split_saves(subs: DataFrame, path: str) -> DataFrame:
+    """Validate saves once and write them to ``path``, accepted and rejected ones (with reasons) in folders apart."""
     checked = an.validate(subs)
-    checked.where(F.col("accepted")).drop("violations", "accepted").write.mode("errorifexists").parquet(
-        accepted_path)
-    checked.where(~F.col("accepted")).drop("accepted").write.mode("errorifexists").parquet(rejected_path)
-    return checked
+    checked.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    return subs.sparkSession.read.schema(checked.schema).parquet(path)
 
 
 def ingest_batch(spark: SparkSession, subs: DataFrame, snapshot: DataFrame, table_root: str,
@@ -48,18 +48,18 @@ def ingest_batch(spark: SparkSession, subs: DataFrame, snapshot: DataFrame, tabl
     table = VersionedTable(spark, os.path.join(table_root, "annotations"))
     quarantine = VersionedTable(spark, os.path.join(table_root, "quarantine"))
     if not table.has(version):
-        checked = an.validate(subs)
+        checked = split_saves(subs, os.path.join(table_root, "checked", uuid.uuid4().hex))
         if not quarantine.has(version):
             quarantine.write(checked.where(~F.col("accepted")).drop("accepted"), version)
         merged = an.upsert(snapshot, checked.where(F.col("accepted")).drop("violations", "accepted"))
-        table.write(merged, version, partition_by=["dataset_name"])
+        table.write(an.with_partition(merged), version, partition_by=[an.PARTITION])
     _, path = table.latest(before=version + 1)
     return table.read(path, ANNOTATIONS_SCHEMA)
 
 
 def upsert_snapshot(snapshot: DataFrame, batch: DataFrame, out_path: str) -> DataFrame:
     """Write snapshot + batch (insert or replace on K) to ``out_path``, a new folder."""
-    an.upsert(snapshot, batch).write.mode("errorifexists").partitionBy("dataset_name").parquet(out_path)
+    an.with_partition(an.upsert(snapshot, batch)).write.mode("errorifexists").partitionBy(an.PARTITION).parquet(out_path)
     spark = snapshot.sparkSession
     return spark.read.schema(ANNOTATIONS_SCHEMA).parquet(out_path).select(*ANNOTATION_COLUMNS)
 
@@ -84,8 +84,8 @@ def append_history(spark: SparkSession, accepted: DataFrame, history_root: str,
 
 
 def export_csv(ranked: DataFrame, path: str) -> None:
-    """Write an export as CSV with a header; part files follow the rank order."""
-    ranked.orderBy("rank").write.mode("errorifexists").option("header", True).csv(path)
+    """Write an export as CSV that a spreadsheet reads back unchanged; part files follow the rank order."""
+    write_csv(ranked.orderBy("rank"), path)
 
 
 # ---- registered jobs ----------------------------------------------------------------------
@@ -98,13 +98,8 @@ def dedupe_submissions(spark: SparkSession, base: str) -> DataFrame:
 def validate_annotations(spark: SparkSession, base: str) -> DataFrame:
     """Every save (once) with its constraint violations; accepted and rejected saves are written to separate
     folders."""
-    out = new_output_dir(spark, "validated_saves")
-    accepted, rejected = os.path.join(out, "accepted"), os.path.join(out, "rejected")
-    split_saves(Tables(spark, base).rating_submissions, accepted, rejected)
-    ok = spark.read.parquet(accepted).select("submission_id", F.lit(True).alias("accepted"),
-                                             F.array().cast("array<string>").alias("violations"))
-    bad = spark.read.parquet(rejected).select("submission_id", F.lit(False).alias("accepted"), "violations")
-    return ok.unionByName(bad)
+    checked = split_saves(Tables(spark, base).rating_submissions, new_output_dir(spark, "validated_saves"))
+    return checked.select("submission_id", "accepted", "violations")
 
 
 def ingest_rating_submissions(spark: SparkSession, base: str) -> DataFrame:
@@ -211,8 +206,9 @@ def bulk_targets(assignments: DataFrame, annotations: DataFrame, catalog: DataFr
 
 def apply_bulk(spark: SparkSession, targets: DataFrame, snapshot: DataFrame, table_root: str) -> DataFrame:
     """Validate and upsert the saved targets as one batch; unsaved ones are only reported."""
+    # One teacher's open items of one sample; numbered from 1, as new ids count on from the largest one.
     batch = (targets.where(F.col("saved")).drop("item_id", "saved")
-             .withColumn("submission_id", F.col("row_index")))
+             .withColumn("submission_id", F.row_number().over(Window.orderBy("row_index")).cast("long")))
     return ingest_batch(spark, batch, snapshot, table_root, version=1)
 
 

@@ -15,7 +15,7 @@ from rubrica.operators import workload as wl
 from rubrica.operators.sampling import SAMPLE_SIZE, SEED, stratified_sample
 from rubrica.plans import store
 from rubrica.schemas import ITEM_COLUMNS
-from rubrica.sources.tables import Tables
+from rubrica.sources.tables import Tables, table_path
 
 
 def log_items(spark: SparkSession, base: str) -> DataFrame:
@@ -94,10 +94,10 @@ def stratified_sample_job(spark: SparkSession, base: str, n: int = SAMPLE_SIZE,
 
 def resolve_columns(spark: SparkSession, base: str) -> DataFrame:
     """Normalised headers of the item sources and which one holds the feedback type."""
-    t = Tables(spark, base)
     rows = []
     for name in ["feedback_items", "student_logs", "tasks"]:
-        rows += it.header_table(name, getattr(t, name).columns)
+        # The headers are those of the files, whatever they are, not the declared ones.
+        rows += it.header_table(name, spark.read.parquet(table_path(base, name)).columns)
     schema = "table_name string, header string, position int, normalized string, is_type_column boolean"
     return spark.createDataFrame(rows, schema)
 

@@ -11,16 +11,28 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rubrica.session import new_output_dir
 
 _written: dict[tuple, str] = {}
 
 
+def inputs_version(spark: SparkSession, base: str) -> tuple:
+    """What tells one state of the input tables from another: number, names, sizes and times of their files."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(base))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(mark)).first())
+
+
 def materialize(spark: SparkSession, name: str, key: tuple, build: Callable[[], DataFrame],
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``build()`` once per (name, key) into a fresh folder and read it back."""
-    memo_key = (name, *key)
+    """Write ``build()`` into a fresh folder and read it back, once per name, key and state of the inputs.
+
+    ``key`` starts with the folder of input tables.
+    """
+    memo_key = (name, *key, inputs_version(spark, key[0]))
     found = _written.get(memo_key)
     if found is None:
         path = new_output_dir(spark, name)

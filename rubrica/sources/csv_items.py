@@ -31,7 +31,9 @@ EXPORT_SCHEMA = StructType([StructField("row_id", LongType()), StructField("data
 _EMPTY = "\u0000"
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "mode": "FAILFAST",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               # Files may be edited by hand, so checksums that a local file system keeps beside them don't count.
+               "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: list[str] | None = None) -> DataFrame:

@@ -78,7 +78,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, start_snapshot: DataFrame
                 else with_meta(start_snapshot))
     base_id = start_snapshot.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     accepted = checked.where(F.size("violations") == 0).drop("violations")
-    table.write(merge_batch(snapshot, accepted, base_id), batch_id, partition_by=["dataset_name"])
+    table.write(an.with_partition(merge_batch(snapshot, accepted, base_id)), batch_id, partition_by=[an.PARTITION])
 
 
 def start(spark: SparkSession, submissions_stream: DataFrame, start_snapshot: DataFrame, root: str,
