@@ -39,15 +39,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_co
                .select("source", "source_size", weight.alias("weight"),
                        (F.col("source_size") * most_copies).cast("double").alias("room")))
     # A source fills up when the words per unit of weight reach room / weight. In that order, the
-    # first source that still has room at the level left by those before it fixes the level for all.
+    # first source that still has room at the level left by those before it fixes the level for all;
+    # levels worked out for later sources are lower.
     filling = Window.orderBy(F.col("room") / F.col("weight"), F.col("source").asc_nulls_last())
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
     level = ((F.sum("source_size").over(everything) - F.coalesce(F.sum("room").over(before), F.lit(0.0)))
              / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))))
     return (sources.withColumn("level", level)
-            .withColumn("level", F.min(F.when(F.col("level") <= F.col("room") / F.col("weight") * (1 + 1e-12),
-                                              F.struct(F.col("room") / F.col("weight"), "level"))
-                                       ).over(everything)["level"])
+            .withColumn("level", F.max(F.when(F.col("level") <= F.col("room") / F.col("weight") * (1 + 1e-12), F.col("level")))
+                        .over(everything))
             .select("source", "source_size", F.least("room", F.col("level") * F.col("weight")).alias("target")))
 
 
