@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from rubrica.operators.annotations import KEY, batch_winners, clean_submissions, violations_expr
+from rubrica.operators.annotations import (KEY, PARTITION, batch_winners, clean_submissions, violations_expr,
+                                            with_partition)
 from rubrica.schemas import ANNOTATION_COLUMNS, TABLES
 from rubrica.sources.versioned import VersionedTable
 
@@ -78,7 +79,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, start_snapshot: DataFrame
                 else with_meta(start_snapshot))
     base_id = start_snapshot.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     accepted = checked.where(F.size("violations") == 0).drop("violations")
-    table.write(an.with_partition(merge_batch(snapshot, accepted, base_id)), batch_id, partition_by=[an.PARTITION])
+    table.write(with_partition(merge_batch(snapshot, accepted, base_id)), batch_id, partition_by=[PARTITION])
 
 
 def start(spark: SparkSession, submissions_stream: DataFrame, start_snapshot: DataFrame, root: str,
