@@ -3,21 +3,25 @@
 The key of a rating is K = (teacher_name, dataset_name, row_index). One teacher
 or one key may hold a large share of the saves, so per-key work uses partially
 aggregated ``max_by`` / ``min_by`` instead of gathering a key's rows, and
-per-key numbering goes through bounded buckets (``operators.sequence``).
+saves of very busy keys are numbered across tasks (``operators.sequence``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rubrica.functions.ids import strip_ws
-from rubrica.operators.sequence import bucket_of, number_rows
+from rubrica.operators.joins import broadcast_if_small
+from rubrica.operators.sequence import number_rows
 from rubrica.schemas import ANNOTATION_COLUMNS, RATINGS, RUBRIC
+from rubrica.session import written_once
 
 KEY = ["teacher_name", "dataset_name", "row_index"]
 TEXTS = ["problem", "student_answer", "correct_answer", "generated_feedback"]
 PAYLOAD = [*TEXTS, *RATINGS, "teacher_comments", "timestamp"]
+# Saves of one key above which they are numbered by more than one task.
+BUSY_KEY_SAVES = 1_000_000
 VIOLATION_ORDER = ["teacher_name", "dataset_name", "row_index", *RATINGS]
 
 
@@ -74,6 +78,13 @@ def batch_winners(batch: DataFrame) -> DataFrame:
         F.min("submission_id").alias("_first_sub"))
 
 
+def merge_winners(winners: DataFrame) -> DataFrame:
+    """One row per key from the ``batch_winners`` of several batches, in any order."""
+    return winners.groupBy(*KEY).agg(
+        F.max_by("_win", "_last_sub").alias("_win"), F.max("_last_sub").alias("_last_sub"),
+        F.min_by("_first_ts", "_first_sub").alias("_first_ts"), F.min("_first_sub").alias("_first_sub"))
+
+
 PARTITION = "dataset_part"
 
 
@@ -92,7 +103,11 @@ def upsert(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     submission_id), which is unique and the same on every rerun, so applying a
     batch twice equals applying it once. Untouched rows pass through.
     """
-    win = batch_winners(batch)
+    return replace_rows(snapshot, batch_winners(batch))
+
+
+def replace_rows(snapshot: DataFrame, win: DataFrame) -> DataFrame:
+    """``snapshot`` with the winning save of each key of ``win`` (see ``upsert``)."""
     base_id = snapshot.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     s, b = snapshot.alias("s"), win.alias("b")
     joined = s.join(b, KEY, "full")
@@ -125,10 +140,26 @@ def build_records(saves: DataFrame, first_items: DataFrame) -> DataFrame:
         "timestamp")
 
 
-def history(accepted: DataFrame) -> DataFrame:
-    """Every accepted save as a numbered version of its key, with the next version's id."""
-    numbered = number_rows(accepted, KEY, bucket_of("submission_id"), [F.col("submission_id").asc()],
-                           out="version", next_of="submission_id", next_out="superseded_by")
+def history(accepted: DataFrame, busy: int = BUSY_KEY_SAVES) -> DataFrame:
+    """Every accepted save as a numbered version of its key, with the next version's id.
+
+    Keys with more than ``busy`` saves are numbered across tasks, all others in a window each.
+    """
+    per_key = Window.partitionBy(*KEY).orderBy("submission_id")
+
+    def numbered_per_key(saves: DataFrame) -> DataFrame:
+        return saves.withColumns({"version": F.row_number().over(per_key).cast("long"),
+                                  "superseded_by": F.lead("submission_id").over(per_key)})
+
+    busy_keys = written_once(accepted.groupBy(*KEY).count().where(F.col("count") > busy).select(*KEY), "busy_keys")
+    if busy_keys.isEmpty():
+        numbered = numbered_per_key(accepted)
+    else:
+        busy_keys = broadcast_if_small(busy_keys)
+        split = number_rows(accepted.join(busy_keys, KEY, "left_semi"), [F.col("submission_id")], KEY, out="version")
+        following = split.select(*KEY, (F.col("version") - 1).alias("version"), F.col("submission_id").alias("superseded_by"))
+        numbered = numbered_per_key(accepted.join(busy_keys, KEY, "left_anti")).unionByName(
+            split.join(following, [*KEY, "version"], "left"))
     return numbered.select(
         "submission_id", *KEY, F.col("version").cast("int"), F.col("superseded_by").isNull().alias("is_current"),
         "superseded_by", *RATINGS, "timestamp")

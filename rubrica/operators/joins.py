@@ -1,55 +1,24 @@
-"""Join helpers that stay safe when one key holds a large share of the rows."""
+"""Broadcast joins of a checked size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key on the big side above which the key is spread over salt buckets.
-HOT_KEY_ROWS = 1_000_000
-SALT_BUCKETS = 32
-# Largest row count of a side that is broadcast after its size was checked.
-BROADCAST_ROWS = 2_000_000
+# Largest size of a side that is broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count shows it is small.
-
-    Use it for sides that are already materialised (a written table or a
-    checkpoint), where the count is cheap; otherwise leave the choice to AQE,
-    which broadcasts on measured shuffle sizes.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list:
-    """Keys holding more than ``hot_rows`` rows, from a partially aggregated count.
-
-    At most ``rows / hot_rows`` keys can qualify, so the list is small by
-    construction and is brought to the driver to be used as a literal set.
-    """
-    return [r[0] for r in df.groupBy(key).count().where(F.col("count") > hot_rows).select(key).collect()]
+def size_in_bytes(df: DataFrame) -> int:
+    """About the memory the rows take: their length as text and eight bytes per field."""
+    row = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(df.columns)
+    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
 
 
-def salted_left_join(big: DataFrame, small: DataFrame, key: str, salt_source: str,
-                     hot_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Left join ``big`` to ``small`` on ``key`` (null matches null), spreading hot keys over salt buckets.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its measured size allows it.
 
-    Keys with more than ``hot_rows`` rows on the big side (``hot_keys``) get a
-    salt from a hash of ``salt_source`` on the big side, and their small-side
-    rows are copied once per salt, so each hot key is joined by ``buckets``
-    tasks instead of one. Other keys keep salt 0 and join as usual. Row
-    multiplicity is exactly that of a plain left join.
+    Use it for sides that are cheap to read again (a written table, a checkpoint);
+    otherwise leave the choice to Spark, which broadcasts on measured shuffle sizes.
     """
-    hot = hot_keys(big, key, hot_rows)
-    values = [k for k in hot if k is not None]
-    is_hot = F.col(key).isin(values) if values else F.lit(False)
-    if len(values) < len(hot):
-        is_hot = is_hot | F.col(key).isNull()
-    is_hot = F.coalesce(is_hot, F.lit(False))
-    big_s = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(salt_source)), F.lit(buckets)))
-                           .otherwise(F.lit(0)))
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    small_s = (small.withColumn("_small_salt", F.explode(salts)).withColumnRenamed(key, "_small_key"))
-    cond = big_s[key].eqNullSafe(small_s["_small_key"]) & (big_s["_salt"] == small_s["_small_salt"])
-    return big_s.join(small_s, cond, "left").drop("_small_key", "_salt", "_small_salt")
+    return F.broadcast(df) if size_in_bytes(df) <= max_bytes else df

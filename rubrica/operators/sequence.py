@@ -1,77 +1,38 @@
-"""Gap-free numbering and next-row lookups within groups that may be huge.
+"""Gap-free numbering of tables and groups of any size.
 
-A plain ``row_number().over(partitionBy(group))`` sorts a whole group in one
-task, so one dataset (or one hot key) holding a third of the rows would run on
-a single core. Here each group is cut into bounded buckets of a unique leading
-order column (``floor(order / width)`` holds at most ``width`` distinct values),
-numbered locally, and shifted by the running total of the earlier buckets. The
-bucket-count table has one row per non-empty bucket, so it is small, and AQE
-broadcasts it when its measured size allows.
+A plain ``row_number()`` sorts a whole group in one task. Here the rows are
+range-partitioned by group and order, written once, and numbered from their place
+in their partition. What is added to that place comes from a table with one row per
+partition and group, however sparse or dense the ordering values are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rubrica.session import work_dir
-
-BUCKET_WIDTH = 1 << 16
-
-
-def bucket_of(col: str | Column, width: int = BUCKET_WIDTH) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c / F.lit(width))
+from rubrica.operators.joins import broadcast_if_small
+from rubrica.session import written_once
 
-
-def number_rows(df: DataFrame, keys: list[str], bucket: Column, order: list[Column], out: str = "seq",
-                next_of: str | None = None, next_out: str = "next_value", reuse: bool = True) -> DataFrame:
-    """Add ``out``: the 1-based position of each row within ``keys`` by ``order``.
-
-    ``bucket`` must be non-decreasing in ``order`` (it is derived from the leading
-    order column). With ``next_of`` set, also add ``next_out``: the ``next_of``
-    value of the following row in the same group, null for the last row.
-
-    The locally numbered rows feed both the bucket counts and the final join.
-    With ``reuse`` they are checkpointed once, so an expensive input (a join, a
-    window) is not computed twice; pass False when the input is a plain scan.
-    """
-    b = "_bucket"
-    df = df.withColumn(b, bucket)
-    local_w = Window.partitionBy(*keys, b).orderBy(*order)
-    local = df.withColumn("_local", F.row_number().over(local_w))
-    aggs = [F.max("_local").alias("_rows")]
-    if next_of:
-        local = local.withColumn("_next_local", F.lead(next_of).over(local_w))
-        aggs.append(F.min_by(F.col(next_of), F.col("_local")).alias("_first_value"))
-    if reuse:
-        work_dir(df.sparkSession)
-        local = local.checkpoint(eager=True)
-    counts = local.groupBy(*keys, b).agg(*aggs)
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    cols = [*keys, b, "_offset"]
-    if next_of:
-        offsets = offsets.withColumn("_following", F.lead("_first_value").over(Window.partitionBy(*keys).orderBy(b)))
-        cols.append("_following")
-    joined = local.join(offsets.select(*cols), on=[*keys, b], how="inner")
-    joined = joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-    drop = [b, "_local", "_offset"]
-    if next_of:
-        joined = joined.withColumn(next_out, F.coalesce(F.col("_next_local"), F.col("_following")))
-        drop += ["_next_local", "_following"]
-    return joined.drop(*drop)
+# monotonically_increasing_id() holds the partition above this bit and the place in it below.
+PARTITION_BIT = 33
 
 
-def rank_in_order(df: DataFrame, order: list[Column], out: str = "rank") -> DataFrame:
-    """Add ``out``: the 1-based position of every row in one global order.
+def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), out: str = "seq") -> DataFrame:
+    """Add ``out``: the 1-based position of each row by ``order``, within ``group`` if given.
 
-    A window without partitioning would sort everything in one task. Instead the
-    rows are range-partitioned by ``order`` (balanced by sampling), the sorted
-    result is checkpointed into the session's checkpoint folder so partition
-    membership is fixed, and each partition is numbered locally and shifted by
-    the row counts of the partitions before it.
+    Null is a group like any other. Rows that ``order`` leaves tied get any order, fixed from here on.
     """
-    work_dir(df.sparkSession)
-    ranged = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    return number_rows(ranged, [], F.col("_part"), order, out=out, reuse=False).drop("_part")
+    placed = written_once(df.orderBy(*group, *order).withColumn("_place", F.monotonically_increasing_id()), "numbered_rows")
+    part = F.shiftright("_place", PARTITION_BIT)
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(part.alias("_part"), *group).agg(F.count("*").alias("_rows"), F.min("_place").alias("_start"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+              .select("_part", "_start", "_before", *[F.col(g).alias(f"_of_{g}") for g in group]))
+    same = part == F.col("_part")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return (placed.join(broadcast_if_small(starts), same)
+            .withColumn(out, F.col("_before") + F.col("_place") - F.col("_start") + 1).select(*df.columns, out))

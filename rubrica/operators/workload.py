@@ -2,7 +2,7 @@
 
 All jobs take the review sample (``review_catalog``) as a written table. It
 holds at most ``n`` rows per dataset and feedback type, so its size is checked
-with a cheap count and it is broadcast to the teacher-side joins; the
+by its bytes and it is broadcast to the teacher-side joins; the
 annotation side is never shuffled to one task per dataset.
 """
 
@@ -15,6 +15,7 @@ from rubrica.functions.ids import id_order, id_text
 from rubrica.operators.joins import broadcast_if_small
 from rubrica.operators.sampling import SAMPLE_SIZE, SEED, stratified_sample
 from rubrica.schemas import ITEM_COLUMNS, RATINGS
+from rubrica.session import written_once
 
 PAIR = ["teacher_name", "dataset_name"]
 CATALOG_COLUMNS = ["dataset_name", "source_row", "item_id", *ITEM_COLUMNS]
@@ -22,9 +23,17 @@ CATALOG_COLUMNS = ["dataset_name", "source_row", "item_id", *ITEM_COLUMNS]
 
 def review_catalog(items: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Up to ``n`` rows per dataset and stored feedback type (exact text, null
-    types dropped), ranked by md5 of '<seed>:<source_row>'."""
-    sample = stratified_sample(items, ["dataset_name", "Final_Feedback_Type"], "source_row", n=n, seed=seed)
-    return sample.select(*CATALOG_COLUMNS)
+    types dropped), ranked by md5 of '<seed>:<source_row>'.
+
+    The rows are chosen by their numbers alone; texts are read for the chosen ones only.
+    Rows that share a number count one by one, so the few fetched rows are cut once more.
+    """
+    strata = ["dataset_name", "Final_Feedback_Type"]
+    numbers = stratified_sample(items.select(*strata, "source_row"), strata, "source_row", n=n, seed=seed)
+    chosen = broadcast_if_small(written_once(numbers.select("dataset_name", "source_row"), "sampled_numbers"))
+    fetched = items.alias("i").join(chosen.alias("c"), F.expr(
+        "i.dataset_name = c.dataset_name and i.source_row <=> c.source_row"), "left_semi")
+    return stratified_sample(fetched, strata, "source_row", n=n, seed=seed).select(*CATALOG_COLUMNS)
 
 
 def sample_ids(catalog: DataFrame) -> DataFrame:

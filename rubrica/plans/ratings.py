@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rubrica.functions.ids import id_order, strip_ws
 from rubrica.operators import annotations as an
 from rubrica.operators import workload as wl
-from rubrica.operators.sequence import rank_in_order
+from rubrica.operators.sequence import number_rows
 from rubrica.plans import review
 from rubrica.schemas import ANNOTATION_COLUMNS, RATINGS, TABLES
 from rubrica.session import new_output_dir, work_dir
@@ -168,8 +168,8 @@ def export_annotations(spark: SparkSession, base: str, teacher_name: str | None
     ann = Tables(spark, base).annotations
     name = teacher_name if teacher_name is not None else busiest_teacher(ann)
     mine = ann.where(F.col("teacher_name") == F.lit(name))
-    ranked = rank_in_order(mine, [F.col("timestamp").desc(), F.col("dataset_name").asc(),
-                                  F.col("row_index").asc()])
+    ranked = number_rows(mine, [F.col("timestamp").desc(), F.col("dataset_name").asc(), F.col("row_index").asc()],
+                         out="rank")
     export_csv(ranked.select("rank", *ANNOTATION_COLUMNS), new_output_dir(spark, "export"))
     return ranked.select("rank", *ANNOTATION_COLUMNS)
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     # Runtime re-planning: coalesce small shuffle partitions, split skewed join
@@ -77,6 +77,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), name, uuid.uuid4().hex)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the work folder and read it back.
+
+    Later steps read the files instead of repeating the work, and values that depend
+    on the partitioning are fixed.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 192 * 1024 * 1024, minimum: int = 8) -> int:
     """Shuffle partitions that give each task about ``target_bytes`` of shuffle input."""
     return max(minimum, -(-shuffle_bytes // target_bytes))

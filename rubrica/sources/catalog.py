@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubrica.operators.items import FIELD_ALIASES, resolve_type_column
+from rubrica.operators.sequence import number_rows
 from rubrica.schemas import ITEM_COLUMNS, LOG_DATASET
 
 # Canonical item column -> field whose aliases supply it.
@@ -34,7 +35,12 @@ def canonical_columns(columns: list[str]) -> dict[str, str | None]:
 
 
 def conform_export(name: str, df: DataFrame, order: str = "row_id") -> DataFrame:
-    """One export as (dataset_name, source_row, nine canonical item columns)."""
+    """One export as (dataset_name, source_row, nine canonical item columns).
+
+    In an export without an id column, rows are known by their position, from 0.
+    """
+    if "No" not in df.columns:
+        df = number_rows(df, [F.col(order).asc()], out="No").withColumn("No", F.col("No") - 1)
     chosen = canonical_columns(df.columns)
     cols = [F.lit(name).alias("dataset_name"), F.col(order).cast("long").alias("source_row")]
     for canon, header in chosen.items():

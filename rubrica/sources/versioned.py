@@ -21,8 +21,8 @@ COMMIT_SCHEMA = "version long, path string, rows long"
 
 
 class VersionedTable:
-    """One writer's view of a versioned table; the commit list is read once and
-    refreshed after each of its own commits."""
+    """One writer's view of a versioned table. The commit list is read once; the writer's
+    own commits are added to it, so a long-lived writer never reads it again."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,8 +39,7 @@ class VersionedTable:
     def state(self) -> list[tuple[int, str, int]]:
         """(version, path, rows) per committed version, oldest first; one record per version.
 
-        The list grows by one entry per commit (per micro-batch for streams), so it
-        is small enough to hold on the driver.
+        It holds one entry per commit, not per row, so it fits on the driver.
         """
         if self._state is None:
             rows = (self.commits().groupBy("version")
@@ -79,7 +78,8 @@ class VersionedTable:
         rows = self.spark.read.parquet(path).count() if count_rows else -1
         record = self.spark.createDataFrame([(version, path, rows)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._state = None
+        if self._state is not None:
+            self._state = sorted([*self._state, (version, path, rows)])
         return path
 
     def read(self, path: str, schema) -> DataFrame:

@@ -21,10 +21,8 @@ from rubrica.sources.versioned import VersionedTable
 ITEM_TABLE_COLUMNS = ["item_number", *ITEM_COLUMNS]
 
 
-def append_log_batch(spark: SparkSession, logs: DataFrame, tasks: DataFrame, table_root: str,
-                     batch_id: int) -> None:
+def append_log_batch(table: VersionedTable, logs: DataFrame, tasks: DataFrame, batch_id: int) -> None:
     """Number one batch of logs after the items already issued and commit it."""
-    table = VersionedTable(spark, table_root)
     if table.has(batch_id):
         return
     issued = table.committed_rows(before=batch_id)
@@ -37,8 +35,9 @@ def append_log_batch(spark: SparkSession, logs: DataFrame, tasks: DataFrame, tab
 def start(spark: SparkSession, logs_stream: DataFrame, tasks: DataFrame, table_root: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the input is consumed."""
+    table = VersionedTable(spark, table_root)
     writer = (logs_stream.writeStream
-              .foreachBatch(lambda df, batch_id: append_log_batch(spark, df, tasks, table_root, batch_id))
+              .foreachBatch(lambda df, batch_id: append_log_batch(table, df, tasks, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

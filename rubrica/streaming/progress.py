@@ -1,12 +1,11 @@
 """Live per-teacher, per-dataset counts of accepted rating saves.
 
-Redelivered saves are dropped by a stateful ``dropDuplicates`` on
-submission_id (its state is checkpointed, so a restart does not count a
-redelivery again). Each micro-batch is validated like a batch ingest, folded
-into a per-key state table (teacher, dataset, row_index -> saves, last save,
-last submission) and rolled up per teacher and dataset; both tables commit as
-one version per batch id, so a replayed batch changes nothing. Late saves
-(older timestamps) are counted: no watermark drops them.
+Redelivered saves are dropped by a stateful ``dropDuplicates`` on submission_id (its
+state is checkpointed, so a restart does not count a redelivery again). Each
+micro-batch is validated like a batch ingest and written as counts per teacher,
+dataset and row; readers add the counts up. A replayed batch changes nothing. Late
+saves (older timestamps) are counted: no watermark drops them, so the state keeps
+every submission_id.
 """
 
 from __future__ import annotations
@@ -16,61 +15,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rubrica.operators.annotations import clean_submissions, violations_expr
-from rubrica.sources.versioned import VersionedTable
+from rubrica.sources.folded import FOLD_EVERY, FoldedTable
 
 KEY = ["teacher_name", "dataset_name", "row_index"]
-STATE_SCHEMA = ("teacher_name string, dataset_name string, row_index long, saves long, "
-                "last_save timestamp, last_submission_id long")
 
 
-def fold_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add one batch of saves (already free of redeliveries) to the per-key state."""
+def count_saves(batch: DataFrame) -> DataFrame:
+    """Accepted saves of one batch (already free of redeliveries) per key."""
     accepted = clean_submissions(batch).where(F.size(violations_expr()) == 0)
-    delta = accepted.groupBy(*KEY).agg(F.count(F.lit(1)).alias("saves"), F.max("timestamp").alias("last_save"),
-                                       F.max("submission_id").alias("last_submission_id"))
-    if state is None:
-        return delta
-    s, d = state.alias("s"), delta.alias("d")
-    return s.join(d, KEY, "full").select(
-        *KEY,
-        (F.coalesce(F.col("s.saves"), F.lit(0)) + F.coalesce(F.col("d.saves"), F.lit(0))).alias("saves"),
-        F.greatest(F.col("s.last_save"), F.col("d.last_save")).alias("last_save"),
-        F.greatest(F.col("s.last_submission_id"), F.col("d.last_submission_id")).alias("last_submission_id"))
+    return accepted.groupBy(*KEY).agg(F.count("*").alias("saves"), F.max("timestamp").alias("last_save"),
+                                      F.max("submission_id").alias("last_submission_id"))
 
 
-def rollup(state: DataFrame) -> DataFrame:
-    """Per teacher and dataset: saves, rated items, last save time and submission."""
-    return state.groupBy("teacher_name", "dataset_name").agg(
-        F.sum("saves").cast("long").alias("saves"), F.count(F.lit(1)).alias("rated_items"),
-        F.max("last_save").alias("last_save"), F.max("last_submission_id").alias("last_submission_id"))
+def add_counts(counts: DataFrame) -> DataFrame:
+    """One row per key from the counts of several batches."""
+    return counts.groupBy(*KEY).agg(F.sum("saves").alias("saves"), F.max("last_save").alias("last_save"),
+                                    F.max("last_submission_id").alias("last_submission_id"))
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
-    state_table = VersionedTable(spark, f"{root}/state")
-    counts_table = VersionedTable(spark, f"{root}/counts")
-    if not state_table.has(batch_id):
-        previous = state_table.latest(before=batch_id)
-        state = spark.read.schema(STATE_SCHEMA).parquet(previous[1]) if previous else None
-        state_table.write(fold_batch(state, batch), batch_id)
-    if not counts_table.has(batch_id):
-        _, path = state_table.latest(before=batch_id + 1)
-        counts_table.write(rollup(spark.read.schema(STATE_SCHEMA).parquet(path)), batch_id)
+def counts_table(spark: SparkSession, root: str, fold_every: int = FOLD_EVERY) -> FoldedTable:
+    return FoldedTable(spark, f"{root}/counts", add_counts, fold_every)
 
 
 def start(spark: SparkSession, submissions_stream: DataFrame, root: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
-    deduped = submissions_stream.dropDuplicates(["submission_id"])
-    writer = (deduped.writeStream.outputMode("append")
-              .foreachBatch(lambda df, batch_id: apply_batch(spark, df, root, batch_id))
+    table = counts_table(spark, root)
+    writer = (submissions_stream.dropDuplicates(["submission_id"]).writeStream.outputMode("append")
+              .foreachBatch(lambda batch, batch_id: table.add(count_saves(batch), batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    latest = VersionedTable(spark, f"{root}/counts").latest()
-    schema = ("teacher_name string, dataset_name string, saves long, rated_items long, last_save timestamp, "
-              "last_submission_id long")
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest[1])
+    """Per teacher and dataset: saves, rated items, last save time and submission."""
+    counts = counts_table(spark, root).read()
+    if counts is None:
+        return spark.createDataFrame([], "teacher_name string, dataset_name string, saves long, rated_items long, "
+                                         "last_save timestamp, last_submission_id long")
+    return counts.groupBy("teacher_name", "dataset_name").agg(
+        F.sum("saves").alias("saves"), F.count("*").alias("rated_items"), F.max("last_save").alias("last_save"),
+        F.max("last_submission_id").alias("last_submission_id"))

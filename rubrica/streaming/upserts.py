@@ -1,18 +1,13 @@
 """Rating saves applied continuously to the annotations table.
 
-Every micro-batch is cleaned and validated like a batch ingest. Rejected saves
-go to a quarantine table, accepted ones are merged into the newest committed
-snapshot (the starting annotations before the first batch), and both commit as
-one version per batch id: a replayed batch finds its commit and does nothing,
-a restart resumes from the checkpointed offsets. Redeliveries are dropped by a
-stateful ``dropDuplicates`` on submission_id, so each rejected save is
-quarantined once.
-
-The snapshot carries two bookkeeping columns per key: the submission_id of the
-save it holds and of the key's first save. A save older than the one held
-changes nothing, and created_at / id of keys created by the stream follow the
-key's first save, so the final table equals a batch ingest of the same saves
-whatever the batch boundaries.
+Every micro-batch is cleaned and validated like a batch ingest. Rejected saves go to
+a quarantine table. Of the accepted ones, each key's winning save is written as a
+change to the starting annotations. Both commit as one version per batch id: a
+replayed batch finds its commit and does nothing, and a restart resumes from the
+checkpointed offsets.
+
+Which save wins depends on submission ids alone, so batch boundaries, older saves and
+redeliveries make no difference, and the stream needs no state to drop them.
 """
 
 from __future__ import annotations
@@ -20,86 +15,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
-
-from rubrica.operators.annotations import (KEY, PARTITION, batch_winners, clean_submissions, violations_expr,
-                                            with_partition)
-from rubrica.schemas import ANNOTATION_COLUMNS, TABLES
-from rubrica.sources.versioned import VersionedTable
-
-META = ["_held_sub", "_first_sub", "_first_ts"]
-SNAPSHOT_SCHEMA = StructType([*TABLES["annotations"].fields, StructField("_held_sub", LongType()),
-                              StructField("_first_sub", LongType()), StructField("_first_ts", TimestampType())])
-
 
-def with_meta(annotations: DataFrame) -> DataFrame:
-    """Starting snapshot with empty bookkeeping (its rows predate every streamed save)."""
-    return annotations.select(*ANNOTATION_COLUMNS, F.lit(None).cast("long").alias("_held_sub"),
-                              F.lit(None).cast("long").alias("_first_sub"),
-                              F.lit(None).cast("timestamp").alias("_first_ts"))
+from rubrica.operators.annotations import (batch_winners, clean_submissions, merge_winners, replace_rows,
+                                            violations_expr)
+from rubrica.schemas import ANNOTATION_COLUMNS
+from rubrica.sources.folded import FOLD_EVERY, FoldedTable
 
 
-def merge_batch(snapshot: DataFrame, accepted: DataFrame, base_id) -> DataFrame:
-    """Merge accepted saves into a snapshot with bookkeeping columns."""
-    win = batch_winners(accepted)
-    s, b = snapshot.alias("s"), win.alias("b")
-    joined = s.join(b, KEY, "full")
-    replace = F.col("b._last_sub").isNotNull() & (
-        F.col("s._held_sub").isNull() | (F.col("b._last_sub") > F.col("s._held_sub")))
-    in_start = F.col("s.id").isNotNull() & F.col("s._first_sub").isNull()
-    earlier = F.col("b._first_sub").isNotNull() & (
-        F.col("s._first_sub").isNull() | (F.col("b._first_sub") < F.col("s._first_sub")))
-    first_sub = F.when(in_start, F.lit(None)).when(earlier, F.col("b._first_sub")).otherwise(F.col("s._first_sub"))
-    first_ts = F.when(in_start, F.lit(None)).when(earlier, F.col("b._first_ts")).otherwise(F.col("s._first_ts"))
-    cols = []
-    for c in ANNOTATION_COLUMNS:
-        if c in KEY:
-            cols.append(F.col(c))
-        elif c == "id":
-            cols.append(F.when(in_start, F.col("s.id")).otherwise(base_id + first_sub).alias("id"))
-        elif c == "created_at":
-            cols.append(F.when(in_start, F.col("s.created_at")).otherwise(first_ts).alias("created_at"))
-        else:
-            cols.append(F.when(replace, F.col(f"b._win.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-    held = F.when(replace, F.col("b._last_sub")).otherwise(F.col("s._held_sub"))
-    return joined.select(*cols, held.alias("_held_sub"), first_sub.cast("long").alias("_first_sub"),
-                         first_ts.alias("_first_ts"))
+class RatingTables:
+    """The winning saves and the quarantine below one folder. A stream keeps one object for all its batches."""
 
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = FOLD_EVERY):
+        self.winners = FoldedTable(spark, f"{root}/winners", merge_winners, fold_every)
+        self.quarantine = FoldedTable(spark, f"{root}/quarantine", lambda saves: saves.dropDuplicates(["submission_id"]),
+                                      fold_every)
 
-def apply_batch(spark: SparkSession, batch: DataFrame, start_snapshot: DataFrame, root: str, batch_id: int) -> None:
-    table = VersionedTable(spark, f"{root}/annotations")
-    quarantine = VersionedTable(spark, f"{root}/quarantine")
-    checked = clean_submissions(batch).withColumn("violations", violations_expr())
-    if not quarantine.has(batch_id):
-        quarantine.write(checked.where(F.size("violations") > 0), batch_id)
-    if table.has(batch_id):
-        return
-    previous = table.latest(before=batch_id)
-    snapshot = (spark.read.schema(SNAPSHOT_SCHEMA).parquet(previous[1]) if previous
-                else with_meta(start_snapshot))
-    base_id = start_snapshot.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    accepted = checked.where(F.size("violations") == 0).drop("violations")
-    table.write(with_partition(merge_batch(snapshot, accepted, base_id)), batch_id, partition_by=[PARTITION])
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        checked = clean_submissions(batch).withColumn("violations", violations_expr()).persist()
+        self.quarantine.add(checked.where(F.size("violations") > 0), batch_id)
+        self.winners.add(batch_winners(checked.where(F.size("violations") == 0)), batch_id)
+        checked.unpersist()
 
 
-def start(spark: SparkSession, submissions_stream: DataFrame, start_snapshot: DataFrame, root: str,
-          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    deduped = submissions_stream.dropDuplicates(["submission_id"])
-    writer = (deduped.writeStream.outputMode("append")
-              .foreachBatch(lambda df, batch_id: apply_batch(spark, df, start_snapshot, root, batch_id))
-              .option("checkpointLocation", checkpoint))
+def start(spark: SparkSession, submissions_stream: DataFrame, root: str, checkpoint: str,
+          available_now: bool = True) -> StreamingQuery:
+    tables = RatingTables(spark, root)
+    writer = submissions_stream.writeStream.foreachBatch(tables.apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_annotations(spark: SparkSession, root: str, start_snapshot: DataFrame) -> DataFrame:
     """The current annotations table (the starting snapshot until a batch commits)."""
-    latest = VersionedTable(spark, f"{root}/annotations").latest()
-    if latest is None:
-        return start_snapshot.select(*ANNOTATION_COLUMNS)
-    return spark.read.schema(TABLES["annotations"]).parquet(latest[1]).select(*ANNOTATION_COLUMNS)
+    winners = RatingTables(spark, root).winners.read()
+    return start_snapshot.select(*ANNOTATION_COLUMNS) if winners is None else replace_rows(start_snapshot, winners)
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    paths = VersionedTable(spark, f"{root}/quarantine").committed_paths()
-    return spark.read.parquet(*paths) if paths else None
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rejected saves with their violations, each once."""
+    return RatingTables(spark, root).quarantine.read()

@@ -1,54 +1,65 @@
-"""Operator laws: salted joins, bucketed numbering, global rank, sampling, plans."""
+"""Operator laws: joins, numbering, history, sampling, plans."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rubrica.operators import joins, sampling, sequence
+from rubrica.operators import annotations, items, joins, sampling, sequence
 from rubrica.plans import review
+from rubrica.sources import catalog
 from rubrica.sources.tables import Tables
 from tests.oracle import spark_rows
 
 
-def test_salted_join_equals_plain_join_with_hot_keys(spark, sf001):
-    t = Tables(spark, sf001)
-    logs, tasks = t.student_logs, t.tasks.select("task_id", "solution")
-    hot = joins.hot_keys(logs, "task_id", hot_rows=20)
-    assert hot, "the test needs at least one hot key"
-    salted = joins.salted_left_join(logs, tasks, "task_id", "log_id", hot_rows=20, buckets=7)
-    plain = logs.join(tasks.withColumnRenamed("task_id", "_k"), logs["task_id"].eqNullSafe(F.col("_k")),
-                      "left").drop("_k")
-    assert spark_rows(salted.select(*plain.columns)) == spark_rows(plain)
+def test_logs_join_every_matching_task(spark):
+    # Made-up logs and tasks for the test: a task with most logs, a repeated task, null ids and an unknown id.
+    logs = [(i, "hot" if i % 4 else None) for i in range(60)] + [(60, "twice"), (61, "unknown")]
+    tasks = [("hot", "h"), ("twice", "a"), ("twice", "b"), (None, "n1"), (None, "n2")]
+    joined = items.join_logs_tasks(spark.createDataFrame(logs, "log_id long, task_id string"),
+                                   spark.createDataFrame(tasks, "task_id string, solution string"))
+    want = [(i, k, s) for i, k in logs for t, s in tasks if t == k] + [(61, "unknown", None)]
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(want, key=str)
 
 
-def test_hot_null_key_is_salted_too(spark):
-    # Made-up rows for the test: the null key is the hot one.
-    big = spark.createDataFrame([(i, None if i % 3 else "a") for i in range(60)], "id long, k string")
-    small = spark.createDataFrame([(None, "n1"), (None, "n2"), ("a", "x")], "k string, v string")
-    salted = joins.salted_left_join(big, small, "k", "id", hot_rows=10, buckets=4)
-    assert salted.count() == 40 * 2 + 20
-    assert salted.where(F.col("k").isNull() & F.col("v").isNull()).count() == 0
+def test_broadcast_goes_by_bytes(spark):
+    texts = spark.range(10).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    assert 100_000 < joins.size_in_bytes(texts) < 110_000
+    assert joins.size_in_bytes(texts.limit(0)) == 0
+    hinted = [joins.broadcast_if_small(texts, size)._jdf.queryExecution().logical().toString() for size in (90_000, 200_000)]
+    assert ["broadcast" in plan for plan in hinted] == [False, True]
 
 
-@pytest.mark.parametrize("width", [1, 7, 1 << 16])
-def test_bucketed_numbering_equals_row_number(spark, sf001, width):
-    fi = Tables(spark, sf001).feedback_items.select("row_id", "dataset_name")
-    got = sequence.number_rows(fi, ["dataset_name"], sequence.bucket_of("row_id", width), [F.col("row_id")],
-                               out="n", next_of="row_id", next_out="nxt")
-    w = Window.partitionBy("dataset_name").orderBy("row_id")
-    want = fi.withColumn("n", F.row_number().over(w).cast("long")).withColumn("nxt", F.lead("row_id").over(w))
-    assert spark_rows(got.select("row_id", "dataset_name", "n", "nxt")) == \
-        spark_rows(want.select("row_id", "dataset_name", "n", "nxt"))
+@pytest.mark.parametrize("spacing", [1, 10**12])
+def test_numbering_equals_row_number(spark, sf001, spacing):
+    fi = Tables(spark, sf001).feedback_items.select((F.col("row_id") * spacing).alias("row_id"), "dataset_name")
+    fi = fi.union(spark.createDataFrame([(5, None), (3, None)], fi.schema))
+    got = sequence.number_rows(fi, [F.col("row_id")], ["dataset_name"], out="n")
+    want = fi.withColumn("n", F.row_number().over(Window.partitionBy("dataset_name").orderBy("row_id")).cast("long"))
+    assert spark_rows(got) == spark_rows(want)
+    assert sequence.number_rows(fi.limit(0), [F.col("row_id")]).count() == 0
 
 
 def test_global_rank_equals_row_number(spark, sf001):
     ann = Tables(spark, sf001).annotations
     order = [F.col("timestamp").desc(), F.col("dataset_name"), F.col("row_index"), F.col("teacher_name")]
-    got = sequence.rank_in_order(ann, order, out="r").select("id", "r")
+    got = sequence.number_rows(ann, order, out="r").select("id", "r")
     want = ann.withColumn("r", F.row_number().over(Window.orderBy(*order)).cast("long")).select("id", "r")
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_history_of_busy_keys_equals_plain_history(spark, sf001):
+    accepted = annotations.accepted_saves(Tables(spark, sf001).rating_submissions)
+    assert accepted.groupBy(*annotations.KEY).count().where("count > 1").count() > 0
+    assert spark_rows(annotations.history(accepted, busy=1)) == spark_rows(annotations.history(accepted))
+
+
+def test_export_without_ids_counts_its_rows(spark):
+    # A made-up export for the test.
+    export = spark.createDataFrame([(70, "c"), (20, "a"), (30, "b")], "row_id long, Soal string")
+    rows = catalog.load_catalog([("X", export)]).orderBy("source_row").collect()
+    assert [(r.source_row, r.No, r.Soal) for r in rows] == [(20, "0", "a"), (30, "1", "b"), (70, "2", "c")]
+
+
 def test_sample_laws(spark, sf001):
     fi = Tables(spark, sf001).feedback_items
     strata = ["dataset_name", "Final_Feedback_Type"]
@@ -64,10 +75,12 @@ def test_sample_laws(spark, sf001):
     assert ids(shuffled) == ids(large)
 
 
-def test_catalog_plan_cuts_strata_before_the_shuffle(spark, sf001):
-    items = review.items(spark, sf001)
-    plan = review.wl.review_catalog(items)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+def test_sample_reads_texts_of_chosen_rows_only(spark, sf001):
+    plan = review.wl.review_catalog(review.items(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    # Plans print the last step first: texts are cut to the chosen rows before anything is sorted or shuffled.
+    assert "LeftSemi" in plan and "WindowGroupLimit" in plan
+    below = plan[plan.index("LeftSemi"):]
+    assert "Sort" not in below and "hashpartitioning" not in below
 
 
 def test_no_python_udf_in_review_and_rating_jobs(spark, sf001):
@@ -79,8 +92,8 @@ def test_no_python_udf_in_review_and_rating_jobs(spark, sf001):
 
 
 def test_log_items_numbered_without_gaps(spark, sf001):
-    items = review.log_items(spark, sf001)
-    stats = items.agg(F.min("item_number"), F.max("item_number"), F.count(F.lit(1)),
+    numbered = review.log_items(spark, sf001)
+    stats = numbered.agg(F.min("item_number"), F.max("item_number"), F.count(F.lit(1)),
                       F.count_distinct("item_number")).first()
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
     joined = review.join_logs_tasks(spark, sf001).count()
