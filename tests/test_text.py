@@ -34,6 +34,14 @@ def test_damage_is_repaired(spark):
     assert run(spark, text.normalize_text, list(cases)) == list(cases.values())
 
 
+def test_fractions_of_any_size_and_sign(spark):
+    # Made-up answers, dates and codes for the test.
+    cases = {"10238/3080": "\\frac{10238}{3080}", "x = -3/4": "x = -\\frac{3}{4}", "(-12345 / 7)": "(-\\frac{12345}{7})",
+             "2 10238/30800": "2\\frac{10238}{30800}", "2(10238/30800)": "2\\frac{10238}{30800}",
+             **{t: t for t in ("10238/3080/2024", "A-3/4", "2024-10238/3080", "/data/10238/30800", "10238/3080b")}}
+    assert run(spark, text.canonicalize_math, list(cases)) == list(cases.values())
+
+
 def test_healthy_text_is_left_alone(spark):
     # Made-up sentences for the test.
     texts_ = ["nilai x < 5 dan y > 3 benar", "Lihat di video ini", "Three times a day", "Tanggal 12/05/2024",
