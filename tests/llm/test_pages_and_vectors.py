@@ -53,6 +53,18 @@ def test_article_without_furniture(table):
     assert got[2] == got[3] == "" and len(got[4]) == 39_999
 
 
+def test_articles_are_kept_inside_marked_elements():
+    article = "<article><h1>Head</h1><div class='elementor-widget'>One</div><p>Two words</p></article>"
+    expected = (["Head", "One", "Two words"], True)
+    comments = "<section class='comments'><article>First!</article><article>Second, which is a long one</article></section>"
+    for page in (f"<div class='layout has-sidebar'>{article}</div>", f"<form id=all><div>{article}{comments}</div></form>",
+                 f"<div class=widget>{article}</div><footer>x</footer>", article + comments,
+                 article.replace("</article>", f"{comments}</article>") + "<p>More", f"<div>{article[:-10]}</div></article>"):
+        assert page_text.page_blocks(page) == expected, page
+    assert page_text.page_blocks(f"<div>{'Text ' * 9}</div>{comments}") == ([("Text " * 9).strip()], False)
+    assert page_text.page_blocks("<article>a<p class=ad>b<p>c<span class=ad><span>d</span>e</span>f</article>") == (["a", "c", "f"], True)
+
+
 def test_pages_without_article_lose_what_their_host_repeats(table):
     shared, own = sentence(), [sentence(20) for _ in range(5)]
     pages = [(i, "http://a.org/" if i < 4 else "http://b.org/", f"<div>{shared}</div><div>{own[i]}</div>") for i in range(5)]
