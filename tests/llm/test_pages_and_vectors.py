@@ -65,6 +65,11 @@ def test_articles_are_kept_inside_marked_elements():
     assert page_text.page_blocks("<article>a<p class=ad>b<p>c<span class=ad><span>d</span>e</span>f</article>") == (["a", "c", "f"], True)
 
 
+def test_stray_quotes_end_with_their_tag():
+    page = """<article><p>One <a href="x"">two</a> three</p><p title='a > b'>four</p><p class="b">five <b'>six</b></p></article>"""
+    assert page_text.page_blocks(page) == (["One two three", "four", "five six"], True)
+
+
 def test_pages_without_article_lose_what_their_host_repeats(table):
     shared, own = sentence(), [sentence(20) for _ in range(5)]
     pages = [(i, "http://a.org/" if i < 4 else "http://b.org/", f"<div>{shared}</div><div>{own[i]}</div>") for i in range(5)]
