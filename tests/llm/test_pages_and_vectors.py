@@ -77,7 +77,15 @@ def test_pages_without_article_lose_what_their_host_repeats(table):
     got = {r.page_id: r.text for r in page_text.extract_text(table(pages, "page_id long, url string, html string")).collect()}
     assert [got[i] for i in (1, 2, 3)] == own[1:4]
     assert got[4] == f"{shared}\n\n{own[4]}"
-    assert got[0] == got[5] == f"{shared}\n\n{own[0]}"  # a page published twice keeps its text
+    assert got[0] == got[5] == own[0]  # a page published twice keeps its text
+
+
+def test_only_what_most_pages_of_a_host_share_is_boilerplate(table):
+    shared, phrase, own = sentence(), sentence(9), [sentence(20) for _ in range(9)]
+    pages = [(i, "http://a.org/", f"<article><p>{own[i]}<p>{phrase if i < 3 else i}<p>{shared}</article>") for i in range(7)]
+    pages += [(i, "http://b.org/", f"<div>{own[7]}</div><div>{i}</div>") for i in (7, 8)]  # two near-copies without an article
+    got = {r.page_id: r.text for r in page_text.extract_text(table(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"{own[i]}\n\n{phrase if i < 3 else i}" for i in range(7)}, 7: f"{own[7]}\n\n7", 8: f"{own[7]}\n\n8"}
 
 
 # ---- embeddings ----
