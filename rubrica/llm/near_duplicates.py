@@ -151,9 +151,17 @@ def find_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
 
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with one document of each component, all columns kept."""
-    dropped = find_near_duplicates(documents, key, text).where(~F.col("kept")).select(key)
-    return documents.join(dropped, key, "left_anti").select(*documents.columns)
+    """``documents`` with one row of each component, all columns kept: the one with the smallest key.
+
+    Rows are told apart by numbers of their own, so a row that was delivered twice is kept
+    once, whether it has a key or not. Null, empty and blank texts all stay.
+    """
+    numbered = written(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")),
+                       "numbered_documents")
+    rows = numbered.select("number", F.col(f"document.{key}").alias("key"), F.col(f"document.{text}").alias("text"))
+    members = find_near_duplicates(rows, "number").select("number", "component_id").join(rows.select("number", "key"), "number")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("key"), "key", "number")).alias("first")).select("first.number")
+    return numbered.join(kept, "number", "left_semi").select("document.*")
 
 
 def documents_by_copy(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,6 +148,14 @@ def test_near_duplicates_match_all_pairs(table):
     assert {r.doc_id for r in kept.collect()} == {c for c in component}
 
 
+def test_one_row_stays_of_rows_delivered_twice(table):
+    texts = [(7, words(50)), (5, words(50)), (None, words(50)), (9, None), (5, words(50))]
+    copy = (3, texts[0][1].upper())
+    docs = table([*texts, copy, *texts], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([copy, *texts[1:], texts[3]], key=repr)
+
+
 def test_no_documents(table):
     none = table([], DOCUMENTS)
     assert near_duplicates.find_near_duplicates(none).count() == 0
