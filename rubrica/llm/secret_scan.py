@@ -21,12 +21,23 @@ from rubrica.llm.storage import written
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. Matches whose ``group`` is shorter than ``shortest`` characters don't count."""
+    """A kind of secret. Matches whose ``group`` is shorter than ``shortest`` characters don't count.
+
+    Rules with ``encloses`` are masked first, as other rules may match a part of their secrets.
+    """
     kind: str
     pattern: str
     shortest: int = 1
     group: int = 0
+    encloses: bool = False
+
 
+# Between the lines of a key: white space, quotation marks, and line breaks written as \n in source code.
+_BREAK = r"(?:[\s>\"',]|\\+[nr])++"
+# A key goes on to its END line. Without one it ends with the last line that is base64 throughout.
+_KEY_BODY = (r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+             r"|(?:" + _BREAK + r"[A-Za-z-]++: [^\r\n\\]++)*+"
+             r"(?:" + _BREAK + r"(?:[A-Za-z0-9+/]{20,}+={0,2}+|[A-Za-z0-9+/]++(?:={1,2}+|(?![^\r\n\\\"'<]))))++)?")
 
 RULES = (
     Rule("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 8, 2),
@@ -35,7 +46,7 @@ RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + _KEY_BODY, encloses=True),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -141,7 +152,7 @@ def _masked(matches: Column, mask: str) -> Column:
 def mask_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with each secret in ``text`` replaced by its kind in angle brackets; all rows and columns stay."""
     searched = with_candidate_kinds(documents, rules, key, text).withColumn("masked", F.col(f"row.{text}"))
-    for rule in rules:
+    for rule in sorted(rules, key=lambda r: not r.encloses):
         pieces = _masked(_matches(F.col("masked"), rule), f"<{rule.kind}>")
         searched = searched.withColumn("masked", F.when(
             F.array_contains("kinds", rule.kind) & F.rlike("masked", F.lit(rule.pattern)), F.array_join(pieces, "")

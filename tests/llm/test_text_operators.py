@@ -98,6 +98,22 @@ def test_secrets_are_masked(table):
     assert {r.doc_id: r.text for r in out.collect()} == {0: "my <assign>!", 1: "token: short", 2: None, 3: ""}
 
 
+def test_private_keys_are_masked_whole(table):
+    # These keys are made up for the test.
+    body = "\n".join(["MIIEowIBAAKCAQEA" + "q7Rz+/Xk" * 6] * 400 + ["Zm9v+w=="])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    info = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0A" * 16
+    escaped = body.replace("\n", "\\n")
+    texts = {f"a {begin}\n{body}\n{end} b": "a <private_key> b", f"{begin}\n{info}\n\n{body}\n{end}\n": "<private_key>\n",
+             f"{begin}\n{body}\nThe end of it": "<private_key>\nThe end of it", f"{begin}\r\n{info}\r\n\r\n{body}": "<private_key>",
+             f'secret: "{begin}\\n{escaped}\\n{end}\\n"': 'secret: "<private_key>\\n"', f"{begin} {body[:64]} is short": "<private_key> is short",
+             f"{begin}\n{body}\n{begin}\n{body}\n{end}": "<private_key>\n<private_key>", f"A key starts with {begin} as a rule": "A key starts with <private_key> as a rule"}
+    docs = corpus(table, list(texts))
+    assert {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()} == dict(enumerate(texts.values()))
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "private_key"] for r in secret_scan.find_secrets(docs).collect()}
+    assert spans[0] == [(2, len(list(texts)[0]) - 2)]
+
+
 # ---- licences ----
 
 def test_licences_are_found_in_place(table):
