@@ -22,14 +22,28 @@ from rubrica.llm.tiles import in_tiles
 COSINE = 0.9
 PIVOTS = 64  # at most 64: a vector's pivots are the bits of one number
 NEAREST = 7
+SAMPLE = 2048  # vectors that pivots are chosen from
 TILE_VECTORS = 4096
 
 
 def choose_pivots(vectors: DataFrame, number: int = PIVOTS) -> np.ndarray:
-    """Directions of a fixed sample of ``number`` vectors (id, vector)."""
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(number).collect()
+    """Directions of ``number`` vectors (id, vector) that lie far apart, from a fixed sample.
+
+    Each pivot is the vector farthest from those before it. A cluster thus gets few pivots
+    however many vectors it has; with many, the order of its members' pivots would be noise.
+    """
+    ids = [r["id"] for r in vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()]
+    rows = sorted(vectors.where(F.col("id").isin(ids)).select("id", "vector").collect(), key=lambda r: r["id"])
     found = np.array([r["vector"] for r in rows], dtype=np.float64)
-    return found / np.linalg.norm(found, axis=1, keepdims=True) if len(found) else found
+    if not len(found):
+        return found
+    found /= np.linalg.norm(found, axis=1, keepdims=True)
+    chosen, nearest = [0], found @ found[0]
+    while len(chosen) < min(number, len(found)):
+        nearest[chosen[-1]] = np.inf
+        chosen.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, found @ found[chosen[-1]])
+    return found[chosen]
 
 
 def _describe(pivots: np.ndarray):

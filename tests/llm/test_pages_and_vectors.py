@@ -107,6 +107,16 @@ def test_links_match_all_pairs(table):
     assert embedding_links.link_embeddings(table([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_links_within_a_large_cluster(table):
+    random_ = np.random.default_rng(2)
+    vectors = random_.normal(size=(1800, 64))
+    vectors[::2] = vectors[0] + vectors[::2] * 0.1  # half of all are near-copies, none of them equal
+    x = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (x @ x.T >= 0.9).sum() - len(x)
+    links = embedding_links.link_embeddings(table([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    assert 0.99 * linked <= links.agg({"n_links": "sum"}).first()[0] <= linked
+
+
 def test_components_of_chains_and_stars(table):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 160)] + [(300, 200), (200, 250), (7, 7), (200, 300)]
     got = {r.id: r.component_id for r in connected_components(table(links, "a long, b long")).collect()}
