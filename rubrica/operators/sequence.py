@@ -36,3 +36,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
         same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
     return (placed.join(broadcast_if_small(starts), same)
             .withColumn(out, F.col("_before") + F.col("_place") - F.col("_start") + 1).select(*df.columns, out))
+
+
+def with_following(df: DataFrame, order: Sequence[str], group: Sequence[str], values: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: the ``values`` of the next row by ``order`` within ``group``, as a struct; null after the last.
+
+    A window would sort a whole group in one task. Here rows are numbered across tasks and
+    joined by number, so one group may hold much of the table. ``group`` must not be null.
+    """
+    numbered = number_rows(df, [F.col(c) for c in order], group, out="_number")
+    following = numbered.select(*group, (F.col("_number") - 1).alias("_number"), F.struct(*values).alias(out))
+    return numbered.join(following, [*group, "_number"], "left").drop("_number")

@@ -36,6 +36,15 @@ def review_catalog(items: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) ->
     return stratified_sample(fetched, strata, "source_row", n=n, seed=seed).select(*CATALOG_COLUMNS)
 
 
+def review_round(exports: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """The review sample of ``exports`` (see ``sources.catalog.read_exports``).
+
+    An export without a feedback-type column can't be balanced, so it is reviewed whole.
+    """
+    whole = exports.where(~F.col("typed")).select(*CATALOG_COLUMNS)
+    return review_catalog(exports.where("typed"), n, seed).union(whole)
+
+
 def sample_ids(catalog: DataFrame) -> DataFrame:
     """Distinct non-null item ids per dataset of the sample (small; broadcast after a size check)."""
     ids = catalog.where(F.col("item_id").isNotNull()).select("dataset_name", "item_id").distinct()

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubrica.operators import analytics as ax
+from rubrica.operators import answers, studies
 from rubrica.operators import items as it
 from rubrica.operators import workload as wl
+from rubrica.operators.annotations import accepted_saves
 from rubrica.plans import review
 from rubrica.sources.tables import Tables
 
@@ -84,3 +86,30 @@ def student_attempt_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per student: attempts, distinct tasks, mean mistakes, first and last attempt and the most frequent
     feedback type."""
     return ax.student_attempt_summary(Tables(spark, base).student_logs)
+
+
+def compare_models_within_teachers(spark: SparkSession, base: str) -> DataFrame:
+    """Per criterion and two models: how the teachers who rated both compare them, with an exact sign test."""
+    return studies.compare_models_within_teachers(Tables(spark, base).annotations)
+
+
+def feedback_next_attempt(spark: SparkSession, base: str) -> DataFrame:
+    """Per feedback type: whether students make fewer mistakes on their next attempt at the same task."""
+    return studies.feedback_next_attempt(Tables(spark, base).student_logs)
+
+
+def rater_self_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Per teacher and criterion: how often ratings of the same item on different days agree."""
+    t = Tables(spark, base)
+    return studies.rater_self_agreement(accepted_saves(t.rating_submissions), t.annotations)
+
+
+def item_text_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset and item id: how many wordings of problem and feedback the exports and the saved copies hold."""
+    t = Tables(spark, base)
+    return studies.item_text_changes(review.items(spark, base), [t.annotations, t.rating_submissions])
+
+
+def check_wrong_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Per item: whether the answer listed as wrong equals the correct one in value."""
+    return answers.check_wrong_answers(review.items(spark, base))

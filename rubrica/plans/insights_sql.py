@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rubrica.plans.ratings_sql import CHECKED_CTE, RATING_COLS
 from rubrica.plans.review_sql import ITEMS_CTE, strip_sql
 
 LONG_CTE = """
@@ -101,3 +102,66 @@ RATING_DRIFT = f"""WITH {LONG_CTE}
 SELECT teacher_name, criterion, CAST(date_trunc('week', CAST(timezone('UTC', timestamp) AS DATE)) AS DATE) AS week,
        count(*) AS ratings, avg(value) AS mean
 FROM rated GROUP BY 1, 2, 3"""
+
+
+COMPARE_MODELS_WITHIN_TEACHERS = f"""WITH {LONG_CTE},
+means AS (SELECT teacher_name, dataset_name, criterion, sum(value)::bigint AS s, count(*) AS n FROM rated GROUP BY ALL),
+pairs AS (
+  SELECT a.dataset_name AS dataset_a, b.dataset_name AS dataset_b, a.criterion, a.s / a.n AS mean_a, b.s / b.n AS mean_b,
+         sign(a.s * b.n - b.s * a.n) * CASE WHEN a.criterion = 'demotivation' THEN -1 ELSE 1 END AS lead
+  FROM means a JOIN means b ON a.teacher_name = b.teacher_name AND a.criterion = b.criterion AND a.dataset_name < b.dataset_name),
+counted AS (
+  SELECT dataset_a, dataset_b, criterion, count(*) AS teachers, avg(mean_a) AS mean_a, avg(mean_b) AS mean_b,
+         count(*) FILTER (WHERE lead > 0) AS prefer_a, count(*) FILTER (WHERE lead < 0) AS prefer_b
+  FROM pairs GROUP BY ALL)
+SELECT *, CASE WHEN prefer_a + prefer_b > 0 THEN least(1.0, 2 * list_sum(list_transform(
+  range(0, least(prefer_a, prefer_b) + 1),
+  lambda i: exp(lgamma(prefer_a + prefer_b + 1) - lgamma(i + 1) - lgamma(prefer_a + prefer_b - i + 1)
+                - (prefer_a + prefer_b) * ln(2))))) END AS p_value
+FROM counted"""
+
+FEEDBACK_NEXT_ATTEMPT = f"""WITH
+typed AS (
+  SELECT *, replace(lower(coalesce(
+    nullif({strip_sql('feedback_type')}, ''),
+    nullif({strip_sql(f"regexp_extract({strip_sql('feedback_given')}, '^\\*\\*([^\\n]+?)\\*\\*', 1)")}, ''), 'N/A')), '-', ' ') AS kind
+  FROM student_logs),
+followed AS (
+  SELECT kind, error_count AS own, task_id IS NOT NULL AND lead(log_id) OVER w IS NOT NULL AS has_next,
+         CASE WHEN task_id IS NOT NULL THEN lead(error_count) OVER w END AS later
+  FROM typed WINDOW w AS (PARTITION BY student_id, task_id ORDER BY created_at, log_id))
+SELECT kind AS feedback_type, count(*) AS attempts, count(*) FILTER (WHERE has_next) AS followed, count(later - own) AS compared,
+       count(*) FILTER (WHERE later < own) AS fewer, count(*) FILTER (WHERE later = own) AS equal,
+       count(*) FILTER (WHERE later > own) AS more, avg(later - own) AS mean_change
+FROM followed GROUP BY kind"""
+
+RATER_SELF_AGREEMENT = f"""WITH {CHECKED_CTE},
+versions AS (
+  SELECT teacher_name, dataset_name, row_index, timestamp, 1 AS source, submission_id AS arrival, {RATING_COLS} FROM accepted
+  UNION ALL
+  SELECT teacher_name, dataset_name, row_index, timestamp, 0, id, {RATING_COLS} FROM annotations),
+long AS (SELECT * FROM versions UNPIVOT INCLUDE NULLS (value FOR criterion IN ({RATING_COLS}))),
+pairs AS (
+  SELECT *, lag(value) OVER w AS before, lag(timestamp) OVER w AS earlier
+  FROM long WINDOW w AS (PARTITION BY teacher_name, dataset_name, row_index, criterion ORDER BY timestamp, source, arrival))
+SELECT teacher_name, criterion, count(*) AS pairs, count(DISTINCT (dataset_name, row_index)) AS items,
+       avg((value = before)::int) AS agreement, avg(value - before) AS mean_shift
+FROM pairs
+WHERE value IS NOT NULL AND before IS NOT NULL AND (timestamp AT TIME ZONE 'UTC')::date <> (earlier AT TIME ZONE 'UTC')::date
+GROUP BY teacher_name, criterion"""
+
+
+def _wordings(field: str) -> str:
+    return ", ".join(f"count(DISTINCT nullif({field}, 'nan')){where} AS {field}_{name}" for name, where in
+                     [("exported", " FILTER (WHERE exported)"), ("saved", " FILTER (WHERE NOT exported)"), ("total", "")])
+
+
+ITEM_TEXT_CHANGES = f"""WITH {ITEMS_CTE},
+texts AS (
+  SELECT dataset_name, item_id, true AS exported, Soal AS problem, Generated_Feedback AS feedback FROM items WHERE item_id IS NOT NULL
+  UNION ALL
+  SELECT dataset_name, row_index::varchar, false, problem, generated_feedback FROM annotations WHERE row_index IS NOT NULL
+  UNION ALL
+  SELECT dataset_name, row_index::varchar, false, problem, generated_feedback FROM rating_submissions WHERE row_index IS NOT NULL)
+SELECT dataset_name, item_id, {_wordings('problem')}, {_wordings('feedback')}
+FROM texts GROUP BY dataset_name, item_id"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 
 from rubrica.functions.ids import id_order, strip_ws
 from rubrica.operators import annotations as an
+from rubrica.operators import identities, relink
 from rubrica.operators import workload as wl
 from rubrica.operators.sequence import number_rows
 from rubrica.plans import review
 from rubrica.schemas import ANNOTATION_COLUMNS, RATINGS, TABLES
-from rubrica.session import new_output_dir, work_dir
+from rubrica.session import new_output_dir, work_dir, written_once
 from rubrica.sources.csv_items import write_csv
 from rubrica.sources.tables import Tables
 from rubrica.sources.versioned import VersionedTable
@@ -239,3 +241,38 @@ def bulk_annotate(spark: SparkSession, base: str) -> DataFrame:
     rows = rows.checkpoint(eager=True)
     apply_bulk(spark, rows, t.annotations, new_output_dir(spark, "bulk"))
     return rows
+
+
+def merge_teacher_identities(spark: SparkSession, base: str) -> DataFrame:
+    """The annotations after all saves, with the ratings that one teacher saved under several spellings united.
+
+    The spellings and the merged annotations are written as tables of their own; the
+    snapshot they come from stays as it is.
+    """
+    snapshot = ingest_rating_submissions(spark, base)
+    united = written_once(identities.spellings(snapshot), "teacher_spellings")
+    return written_once(identities.merge_identities(snapshot, united), "merged_annotations")
+
+
+def release_rating_dataset(spark: SparkSession, base: str, secret: bytes | None = None) -> DataFrame:
+    """The ratings for publication, with teachers under pseudonyms and their names masked in comments.
+
+    Pass a ``secret`` of your own to give teachers the same pseudonyms in every release;
+    without one a new secret is drawn and forgotten.
+    """
+    t = Tables(spark, base)
+    return written_once(identities.release(t.annotations, t.dataset_catalog, secret or secrets.token_bytes(32)), "rating_release")
+
+
+def relink_annotations(spark: SparkSession, base: str) -> DataFrame:
+    """Saved ratings reattached to the items that hold their texts now, after exports or logs were renumbered.
+
+    Those found are written under their new numbers as a new snapshot, all others to a
+    table of their own; the input snapshot is only read.
+    """
+    t = Tables(spark, base)
+    found = written_once(relink.relink(t.annotations, review.items(spark, base)), "relinked")
+    linked = found.where(F.col("new_row_index").isNotNull()).withColumn("row_index", F.col("new_row_index")).select(*ANNOTATION_COLUMNS)
+    an.with_partition(linked).write.partitionBy(an.PARTITION).parquet(new_output_dir(spark, "relinked_annotations"))
+    found.where(F.col("new_row_index").isNull()).drop("new_row_index").write.parquet(new_output_dir(spark, "unlinked_annotations"))
+    return found.select("id", *an.KEY, "status", "new_row_index")

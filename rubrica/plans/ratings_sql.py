@@ -177,3 +177,27 @@ FROM targets x LEFT JOIN texts tx ON tx.dataset_name = x.dataset_name AND tx.ite
 
 
 BULK_ANNOTATE = _bulk_annotate_sql()
+
+
+RELINK_ANNOTATIONS = f"""WITH {ITEMS_CTE},
+known AS (
+  SELECT DISTINCT dataset_name, try_cast(item_id AS bigint) AS number, coalesce(Soal, 'nan') AS problem,
+         coalesce(Jawaban_Salah, 'nan') AS student_answer, coalesce(Generated_Feedback, 'nan') AS generated_feedback
+  FROM items WHERE regexp_matches(item_id, '^-?[0-9]+$') AND try_cast(item_id AS bigint) IS NOT NULL),
+fitting AS (
+  SELECT a.id, count(k.number) AS places, coalesce(bool_or(k.number = a.row_index), false) AS same, min(k.number) AS place
+  FROM annotations a LEFT JOIN known k ON a.dataset_name = k.dataset_name AND coalesce(a.problem, 'nan') = k.problem
+   AND coalesce(a.student_answer, 'nan') = k.student_answer AND coalesce(a.generated_feedback, 'nan') = k.generated_feedback
+  GROUP BY a.id),
+found AS (
+  SELECT a.id, teacher_name, dataset_name, row_index, timestamp,
+         CASE WHEN same THEN 'kept' WHEN places = 1 THEN 'moved' WHEN places > 1 THEN 'ambiguous' ELSE 'lost' END AS status,
+         CASE WHEN same THEN row_index WHEN places = 1 THEN place END AS target
+  FROM annotations a JOIN fitting f ON f.id = a.id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY teacher_name, dataset_name, target
+                               ORDER BY status = 'kept' DESC, timestamp DESC, id DESC) AS place FROM found)
+SELECT id, teacher_name, dataset_name, row_index,
+       CASE WHEN target IS NOT NULL AND place > 1 THEN 'replaced' ELSE status END AS status,
+       CASE WHEN place = 1 THEN target END AS new_row_index
+FROM ranked"""

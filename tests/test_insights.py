@@ -20,6 +20,11 @@ CASES = {
     "unmatched_logs": (insights.unmatched_logs, insights_sql.UNMATCHED_LOGS),
     "student_attempt_summary": (insights.student_attempt_summary, insights_sql.STUDENT_ATTEMPT_SUMMARY),
     "rating_drift": (insights.rating_drift, insights_sql.RATING_DRIFT),
+    "compare_models_within_teachers": (insights.compare_models_within_teachers,
+                                       insights_sql.COMPARE_MODELS_WITHIN_TEACHERS),
+    "feedback_next_attempt": (insights.feedback_next_attempt, insights_sql.FEEDBACK_NEXT_ATTEMPT),
+    "rater_self_agreement": (insights.rater_self_agreement, insights_sql.RATER_SELF_AGREEMENT),
+    "item_text_changes": (insights.item_text_changes, insights_sql.ITEM_TEXT_CHANGES),
 }
 
 

@@ -16,6 +16,7 @@ CASES = {
     "stale_annotation_snapshots": (ratings.stale_annotation_snapshots, ratings_sql.STALE_ANNOTATION_SNAPSHOTS),
     "label_ratings": (ratings.label_ratings, ratings_sql.LABEL_RATINGS),
     "export_annotations": (ratings.export_annotations, ratings_sql.EXPORT_ANNOTATIONS),
+    "relink_annotations": (ratings.relink_annotations, ratings_sql.RELINK_ANNOTATIONS),
     "bulk_annotate": (ratings.bulk_annotate, ratings_sql.BULK_ANNOTATE),
 }
 

@@ -58,6 +58,19 @@ def test_markup_drops_katex_html_and_scripts():
     assert markup.markup_to_text(html_text).strip() == "Hitung $\\frac{1}{2}$ dari 8"
 
 
+def test_answers_on_lines_of_their_own_stay_apart(spark):
+    # Made-up answers, and a made-up word and number split by an export.
+    cases = {"3\n4\n5": "3 4 5", "Jawaban:\n7\n9": "Jawaban: 7 9", "k\ng\n1\n2\n5": "kg125", "a) 1\nb) 2": "a) 1 b) 2"}
+    assert run(spark, text.defragment_lines, list(cases)) == list(cases.values())
+
+
+def test_prices_keep_their_sign(spark):
+    # Made-up prices and formulas for the test.
+    cases = {"apel $5 dan jeruk $6": "apel $5 dan jeruk $6", "$5": "$5", "$5/$6": "$5/$6", "$5$ apel": "5 apel",
+             "$ \\frac{1}{2} $ kg": "1/2 kg", "$$x+1$$": "x+1", "harga $5, $x$ ya": "harga $5, x ya"}
+    assert run(spark, text.format_math_plain, list(cases)) == list(cases.values())
+
+
 def test_display_forms(spark):
     # Made-up texts for the test.
     latex = {"Hitung \\frac{1}{2} dari 8": "Hitung $\\frac{1}{2}$ dari 8", "\\(x\\)": "$x$", "": "", None: "",
