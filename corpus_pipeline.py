@@ -11,6 +11,18 @@ from rubrica.llm import decontamination, mixture, near_duplicates, quality, secr
 from rubrica.llm.storage import written
 
 
+BATCH_BYTES = 4 << 20
+
+
+def _with_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time for the rest of the session.
+
+    Executors hold a batch several times over, in the JVM and in each Python worker, and
+    keep that memory from stage to stage.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """``docs`` with n_chars, where there is one, as long as the changed text."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
@@ -18,16 +30,19 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    _with_small_batches(spark)
     return quality.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    _with_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that a benchmark holds."""
+    _with_small_batches(spark)
     return _recounted(decontamination.remove_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 

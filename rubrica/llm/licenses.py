@@ -2,8 +2,9 @@
 
 Every licence word keeps its postings: the notices that hold it, and at which
 offset. A document's licence words, rarest in the corpus first, vote for a notice
-at a start position; votes that agree on the position are the same notice. A
-notice counts when all words of its key phrase are in place.
+at a start position; votes that agree on the position are the same notice. It
+gives its label only when all its licence words are in place, so labels depend on
+the document alone; how rare words are in the corpus only decides where to look.
 """
 
 from __future__ import annotations
@@ -22,13 +23,20 @@ PHRASES = (
     ("apache license", "apache"),
     ("general public license", "gpl"),
 )
-# Openings of standard notices: text, label. Common English words are not looked up.
+# Passages of standard notices that name them: text, label. Common English words are not looked up.
 NOTICES = (
     ("permission is hereby granted free of charge to any person obtaining a copy", "mit"),
     ("licensed under the apache license version 2 0", "apache"),
+    ("the software is provided as is without warranty of any kind express or implied", "mit"),
     ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
+    ("redistributions of source code must retain the above copyright notice", "bsd"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc"),
     ("you can redistribute it and or modify it under the terms of the gnu", "gpl"),
     ("gnu lesser general public license", "lgpl"),
+    ("gnu affero general public license", "agpl"),
+    ("eclipse public license", "epl"),
+    ("boost software license", "bsl"),
+    ("this is free and unencumbered software released into the public domain", "unlicense"),
     ("mozilla public license", "mpl"),
     ("licensed under cc by nc", "cc-by-nc"),
     ("creative commons attribution", "cc-by"),
@@ -66,7 +74,8 @@ def find_licences(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     ``places`` counts where a phrase stands, ``first_word`` and ``last_word`` are the
     smallest and largest start. ``score`` is the share of a notice's weight (inverse
-    document frequency) that is in place, for the best notice. Null and empty texts
+    document frequency) that is in place, for the best notice; below 1 it is a hint
+    without a label. Null and empty texts
     have no words and no labels; rows with the same key stay apart.
     """
     postings = _postings(documents.sparkSession, phrases, notices)
@@ -84,20 +93,20 @@ def find_licences(documents: DataFrame, key: str = "doc_id", text: str = "text",
         .withColumn("rank", F.row_number().over(Window.partitionBy("entry", "whole").orderBy(F.desc("weight"), "offset")))
         .withColumn("total", F.sum("weight").over(Window.partitionBy("entry", "whole"))).coalesce(1), "licence_postings")
 
-    # The rarest words of each notice propose where it starts; all its words must confirm the place.
+    # The rarest words of each notice propose where it starts; all its words must confirm the place for a label.
     words = hits.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
     votes = (words.join(postings, "word")
              .groupBy("row", "entry", "label", "whole", "needed", "total", (F.col("at") - F.col("offset")).alias("start"))
              .agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("rank").alias("rarest"),
                   F.count(F.when(F.col("rank") <= RAREST, 1)).alias("rare")))
-    matched = votes.where((F.col("rarest") == 1) & (F.col("rare") == F.least("needed", F.lit(RAREST)))
-                          & (~F.col("whole") | (F.col("n") == F.col("needed"))))
+    whole = F.col("n") == F.col("needed")
+    matched = votes.where((F.col("rarest") == 1) & (F.col("rare") == F.least("needed", F.lit(RAREST))) & (~F.col("whole") | whole))
     place = F.when(F.col("whole"), F.col("start"))
     per_row = matched.groupBy("row").agg(
         F.count(place).alias("places"), F.min(place).cast("long").alias("first_word"),
         F.max(place).cast("long").alias("last_word"),
         F.collect_set(F.when(F.col("whole"), F.col("label"))).alias("phrase_labels"),
-        F.collect_set("label").alias("labels"), F.max(F.col("weight") / F.col("total")).alias("score"))
+        F.collect_set(F.when(whole, F.col("label"))).alias("labels"), F.max(F.col("weight") / F.col("total")).alias("score"))
     return found.select("row", "key", "n_words").join(per_row, "row", "left").select(
         F.col("key").alias(key), "n_words", F.coalesce("places", F.lit(0)).alias("places"), "first_word", "last_word",
         F.coalesce(F.array_join(F.array_sort("phrase_labels"), ","), F.lit("")).alias("phrase_labels"),

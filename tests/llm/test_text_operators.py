@@ -116,6 +116,16 @@ def test_private_keys_are_masked_whole(table):
 
 # ---- licences ----
 
+def test_licence_labels_depend_on_the_document_alone(table):
+    # Made-up notices: one misses its end, and other documents make its words common or rare.
+    texts = ["Redistribution and use in source and binary forms is forbidden.",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy"]
+    for others in ([], ["No modification permitted here."] * 38, ["redistribution source binary forms"] * 40):
+        got = {r.doc_id: r for r in licenses.find_licences(corpus(table, texts + others)).collect()}
+        assert [got[i].labels for i in range(3)] == ["", "bsd", "mit"] and got[1].score == 1 and got[0].score < 1
+
+
 def test_licences_are_found_in_place(table):
     texts = ["Released under the MIT License.", "!MIT\nlicense mit license", "general license public", None, "", "... ",
              "GNU General Public License", "MIT x license", "Licensed under CC BY-NC 4.0.", words(5000) + " Apache License"]
