@@ -106,7 +106,7 @@ def find_licences(documents: DataFrame, key: str = "doc_id", text: str = "text",
         F.count(place).alias("places"), F.min(place).cast("long").alias("first_word"),
         F.max(place).cast("long").alias("last_word"),
         F.collect_set(F.when(F.col("whole"), F.col("label"))).alias("phrase_labels"),
-        F.collect_set(F.when(whole, F.col("label"))).alias("labels"), F.max(F.col("weight") / F.col("total")).alias("score"))
+        F.collect_set(F.when(whole, F.col("label"))).alias("labels"), F.max(F.when(whole, 1.0).otherwise(F.col("weight") / F.col("total"))).alias("score"))
     return found.select("row", "key", "n_words").join(per_row, "row", "left").select(
         F.col("key").alias(key), "n_words", F.coalesce("places", F.lit(0)).alias("places"), "first_word", "last_word",
         F.coalesce(F.array_join(F.array_sort("phrase_labels"), ","), F.lit("")).alias("phrase_labels"),
