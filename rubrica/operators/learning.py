@@ -3,9 +3,10 @@
 * ``naive_bayes``: multinomial naive Bayes over word and word-pair tokens, with
   k-fold scoring: each labelled row is scored by a model built from the other
   folds (class-token counts minus the row's fold), unlabelled rows by the model
-  built from all labelled rows. Counts are per token (one row per token with
-  one column per class and fold), so no row is ever paired with every class
-  or fold by a join.
+  built from all labelled rows. Tokens are hashed into FEATURES numbers, so the
+  model has a fixed size: its counts (one row per number, one column per class and
+  fold) are added up before they are shuffled and sent to the documents, which are
+  scored where they lie.
 * ``dawid_skene``: joint estimate of each teacher's sensitivity / specificity
   and each item's probability of a true positive label, alternating two
   aggregations; the lineage is cut with ``checkpoint()`` every iteration.
@@ -21,6 +22,7 @@ from rubrica.session import work_dir
 
 FOLDS = 5
 ALPHA = 1.0
+FEATURES = 1 << 17
 
 
 def words(text: Column) -> Column:
@@ -51,13 +53,13 @@ def naive_bayes(docs: DataFrame, labels: list[str], folds: int = FOLDS, alpha: f
     model = F.when(labelled, F.col("fold")).otherwise(F.lit(folds))
     bag = (docs.select("doc_id", "label", model.alias("model"), words(F.col("text")).alias("_words"))
            .select("doc_id", "label", "model", F.explode(tokens(F.col("_words"))).alias("token"))
-           .groupBy("doc_id", "label", "model", "token").agg(F.count(F.lit(1)).alias("tf")))
+           .withColumn("token", F.pmod(F.xxhash64("token"), F.lit(FEATURES)).cast("int")))
 
     def cnt(i, f=None):
         cond = F.col("label") == labels[i]
         if f is not None:
             cond = cond & (F.col("model") == f)
-        return F.sum(F.when(cond, F.col("tf")).otherwise(F.lit(0)))
+        return F.count_if(cond)
 
     per_token = [cnt(i).alias(f"c{i}") for i in range(k)]
     per_token += [cnt(i, f).alias(f"c{i}_{f}") for i in range(k) for f in range(folds)]
@@ -81,8 +83,8 @@ def naive_bayes(docs: DataFrame, labels: list[str], folds: int = FOLDS, alpha: f
             minus = F.when(F.col("model") == f, F.lit(float(table[f"{prefix}{i}_{f}"] or 0))).otherwise(minus)
         return whole - minus
 
-    stats = broadcast_if_small(token_stats)
-    scored = bag.join(stats, "token", "left")
+    # FEATURES rows of at most a few dozen counts.
+    scored = bag.join(F.broadcast(token_stats), "token", "left")
     loglik = []
     for i in range(k):
         c_all = F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("double")
@@ -91,7 +93,7 @@ def naive_bayes(docs: DataFrame, labels: list[str], folds: int = FOLDS, alpha: f
             c_fold = F.when(F.col("model") == f, F.coalesce(F.col(f"c{i}_{f}"), F.lit(0)).cast("double")) \
                 .otherwise(c_fold)
         denom = model_value("c", i, totals) + F.lit(alpha * max(vocab, 1))
-        loglik.append(F.sum(F.col("tf") * F.log((c_all - c_fold + F.lit(alpha)) / denom)).alias(f"ll{i}"))
+        loglik.append(F.sum(F.log((c_all - c_fold + F.lit(alpha)) / denom)).alias(f"ll{i}"))
     sums = scored.groupBy("doc_id").agg(*loglik)
     out = docs.select("doc_id", "label", "fold", model.alias("model")).join(sums, "doc_id", "left")
     doc_model = [model_value("d", i, ndocs) for i in range(k)]

@@ -1,11 +1,4 @@
-"""Shared pieces of the streaming jobs.
-
-The stateful de-duplication of the rating streams keeps one state partition
-per shuffle partition, fixed by ``spark.sql.shuffle.partitions`` when a query
-first starts from an empty checkpoint. Size it for the expected number of
-distinct submission ids (roughly one partition per few million ids); a restart
-keeps the number the checkpoint was created with.
-"""
+"""Shared pieces of the streaming jobs, none of which keeps state in its stream."""
 
 from __future__ import annotations
 

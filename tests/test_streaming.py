@@ -98,3 +98,13 @@ def test_small_batch_leaves_written_files_alone(spark, sf001):
     assert before.items() <= after.items()
     assert sum(p.stat().st_size for p in after.keys() - before.keys()) < sum(p.stat().st_size for p in before) / 10
     assert len(tables.winners.paths()) == 2
+
+
+def test_late_redeliveries_count_once(spark, tmp_path, monkeypatch):
+    # Made-up batches of submission ids; the last ones repeat saves of all earlier ones.
+    monkeypatch.setattr(progress, "RANGE_IDS", 10)
+    batches_ = [[1, 2, 3, 3], [25, 11, 2], [1, 25, 26], []]
+    for _ in range(2):  # a replay finds the same saves
+        found = [sorted(r[0] for r in progress.first_deliveries(
+            spark.createDataFrame([(i,) for i in ids], "submission_id long"), str(tmp_path), n).collect()) for n, ids in enumerate(batches_)]
+        assert found == [[1, 2, 3], [11, 25], [26], []]
