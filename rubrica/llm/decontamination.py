@@ -227,11 +227,12 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, text: str = "tex
 
     Documents without such passages stay as they are, empty ones included.
     """
+    # Results pass through explode() so that filters above are not moved below them: each text is searched once.
     row = documents.select(F.struct("*").alias("row"), F.col(text).alias("body"))
-    row = row.withColumn("found", find_passages(benchmark, "body"))
+    row = row.select("*", F.explode(F.array(find_passages(benchmark, "body"))).alias("found"))
     hit = F.size("found.spans") > 0
     rest = _without(F.when(hit, F.col("body")), F.col("found.spans"))
-    row = row.withColumn("rest", rest).where(~hit | F.rlike("rest", F.lit("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]")))
+    row = row.select("*", F.explode(F.array(rest)).alias("rest")).where(~hit | F.rlike("rest", F.lit("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]")))
     return row.select(*[F.when(hit, F.col("rest")).otherwise(F.col("body")).alias(c) if c == text else
                         F.col(f"row.`{c}`").alias(c) for c in documents.columns])
 
