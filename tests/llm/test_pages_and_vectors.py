@@ -65,6 +65,33 @@ def test_articles_are_kept_inside_marked_elements():
     assert page_text.page_blocks("<article>a<p class=ad>b<p>c<span class=ad><span>d</span>e</span>f</article>") == (["a", "c", "f"], True)
 
 
+def test_furniture_with_longer_names():
+    for mark in ("commentlist", "comments-list", "site-footer-wrap", "cookie-consent-banner", "x comment"):
+        page = f"<article><p>Text</p><div class='{mark}'><p>Not text</p></div></article>"
+        assert page_text.page_blocks(page) == (["Text"], True), mark
+    for name in ("has-comments", "no-footer-gap", "commentary", "uncommented"):
+        assert page_text.page_blocks(f"<article><div class={name}>Text</div></article>") == (["Text"], True), name
+
+
+def test_shared_words_equal_a_plain_count():
+    for pages in (1, 3, 5, 8):
+        texts = [[RANDOM.choice("ab") for _ in range(RANDOM.randrange(60))] + list("0123456789") * (i % 3 > 0) for i in range(pages)]
+        runs = [{tuple(t[i:i + 8]) for i in range(len(t) - 7)} for t in texts]
+        for text, covered in zip(texts, page_text.shared_words(texts)):
+            want = [any(sum(tuple(text[i:i + 8]) in r for r in runs) >= max(3, pages // 2 + 1)
+                        for i in range(max(0, at - 7), min(at, len(text) - 8) + 1)) for at in range(len(text))]
+            assert covered.tolist() == want
+
+
+def test_a_large_host_is_compared_in_parts(table, monkeypatch):
+    monkeypatch.setattr(page_text, "COMPARED_PAGES", 20)
+    shared, own = sentence(), [sentence(9) for _ in range(200)]
+    pages = [(i, "http://a.org/x", f"<p>{shared}</p><p>{own[i]}</p>") for i in range(200)]
+    got = page_text.extract_text(table(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict(enumerate(own))
+    assert page_text.extract_text(table([], "page_id long, url string, html string")).count() == 0
+
+
 def test_stray_quotes_end_with_their_tag():
     page = """<article><p>One <a href="x"">two</a> three</p><p title='a > b'>four</p><p class="b">five <b'>six</b></p></article>"""
     assert page_text.page_blocks(page) == (["One two three", "four", "five six"], True)
