@@ -41,7 +41,10 @@ def choose_pivots(vectors: DataFrame, number: int = PIVOTS) -> np.ndarray:
     chosen, nearest = [0], found @ found[0]
     while len(chosen) < min(number, len(found)):
         nearest[chosen[-1]] = np.inf
-        chosen.append(int(nearest.argmin()))
+        farthest = int(nearest.argmin())
+        if len(chosen) > 1 and nearest[farthest] > COSINE:  # each vector has a pivot close by
+            break
+        chosen.append(farthest)
         nearest = np.maximum(nearest, found @ found[chosen[-1]])
     return found[chosen]
 
@@ -57,10 +60,11 @@ def _describe(pivots: np.ndarray):
     return near
 
 
-def _lists(near: str):
-    """The inverted lists a vector is in: every two of its pivots, as one number."""
+def _lists(near: str, size: str):
+    """The inverted lists a vector is in: its length and every two of its pivots, as one number."""
     pivots = F.filter(F.sequence(F.lit(0), F.lit(PIVOTS - 1)), lambda i: F.getbit(near, i) == 1)
-    return F.flatten(F.transform(pivots, lambda p: F.transform(F.filter(pivots, lambda q: q > p), lambda q: p * PIVOTS + q)))
+    return F.flatten(F.transform(pivots, lambda p: F.transform(F.filter(pivots, lambda q: q > p),
+                                                               lambda q: (F.col(size).cast("long") * PIVOTS + p) * PIVOTS + q)))
 
 
 def _link_list(ids, weights, near, x, blocks, first: int, second: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +100,7 @@ def _link_tile(table: pa.Table) -> pa.Table:
     x = table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)[order]
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     bounds = np.flatnonzero(np.diff(lists, prepend=-1, append=-1))
-    parts = [_link_list(ids[s:e], weights[s:e], near[s:e].view(np.uint64), x[s:e], blocks[s:e], *divmod(int(lists[s]), PIVOTS))
+    parts = [_link_list(ids[s:e], weights[s:e], near[s:e].view(np.uint64), x[s:e], blocks[s:e], *divmod(int(lists[s]) % PIVOTS ** 2, PIVOTS))
              for s, e in zip(bounds, bounds[1:])]
     linked, smallest = (np.concatenate(p) for p in zip(*parts))
     kept = linked > 0
@@ -106,24 +110,25 @@ def _link_tile(table: pa.Table) -> pa.Table:
 def link_embeddings(embeddings: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """One row per vector: key, n_links, component_id, kept.
 
-    Vectors that are null, zero, of another length than most, or hold null or non-finite
-    components link with nothing, as do rows without a key. Equal vectors are linked and
-    handled as one.
+    Vectors that are null, zero or hold null or non-finite components link with nothing, as
+    do rows without a key; others link with vectors of their own length only. Equal vectors
+    are linked and handled as one.
     """
     values = F.col("vector")
     valid = (F.size(values) > 0) & F.forall(values, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False)))
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     usable = rows.where(valid & F.exists(values, lambda v: v != 0) & F.col("id").isNotNull())
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("vector") == (length["n"] if length else 0))
     usable = usable.withColumns({"h": F.xxhash64("vector"), "k": F.xxhash64(F.lit(1), "vector")})
     nodes = written(with_smallest(usable.select("id", "h", "k"), ["h", "k"], "id", "node").select("id", "node"), "vector_nodes")
     copies = nodes.groupBy(F.col("node").alias("id")).agg(F.count("*").alias("copies"))
-    distinct = usable.join(copies, "id").select("id", "copies", "vector")
+    # Zeros after the shorter vectors change no cosine among vectors of one length.
+    longest = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector")))
+    distinct = usable.join(copies, "id").select("id", "copies", F.size("vector").alias("size"), filled.alias("vector"))
     near = _describe(choose_pivots(distinct.select("id", "vector")))
     distinct = written(distinct.withColumn("near", near("vector")), "vector_pivots")
 
-    listed = distinct.select("id", "copies", "near", "vector", F.explode(_lists("near")).alias("list"))
+    listed = distinct.select("id", "copies", "near", "vector", F.explode(_lists("near", "size")).alias("list"))
     placed = in_tiles(listed.withColumn("one", F.lit(1)), "list", "one", TILE_VECTORS).drop("one")
     links = written(placed.groupBy("tile").applyInArrow(_link_tile, "id bigint, linked bigint, smallest bigint"), "vector_links")
     counts = links.groupBy("id").agg(F.sum("linked").alias("linked"))

@@ -135,9 +135,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", url
 
     ``rules`` has host, path and verdict (allow or block) and fits in memory as a list
     of keys does. The longest matching rule decides; without one the rule is null and
-    the verdict is ``otherwise``. Null URLs and URLs without a host match no rule.
+    the verdict is ``otherwise``. Null URLs and URLs without a host match no rule. A host
+    and path that is both allowed and blocked is blocked.
     """
-    rules = rules.select("host", "path", "verdict").distinct()
+    rules = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     host, path = host_and_path(F.col(url))
     parts = pages.withColumn("judged", F.struct(host.alias("host"), path.alias("path")))
     keys = rule_keys(F.col("judged.host"), F.col("judged.path"), rules)

@@ -30,6 +30,13 @@ def test_longest_rule_decides(table):
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_a_rule_for_and_against_blocks(table):
+    rules = table([(*url_rules.RULES[0][:2], "allow"), (*url_rules.RULES[0][:2], "block")], "host string, path string, verdict string")
+    address = "http://" + "".join(url_rules.RULES[0][:2])
+    pages = table([(address,), ("http://b.org/x",)], "url string")
+    assert {r.url: r.judged.verdict for r in url_rules.judge_urls(pages, rules).collect()} == {address: "block", "http://b.org/x": "allow"}
+
+
 def test_cascade_has_no_mistakes(table):
     keys = table([(f"site{i}.org/",) for i in range(6000)], "key string").select(url_rules.key_hashes(url_rules.F.col("key")).alias("h")).select("h.*")
     rows = np.array([tuple(r) for r in keys.collect()], dtype=np.int64)
@@ -134,6 +141,14 @@ def test_links_match_all_pairs(table):
     assert embedding_links.link_embeddings(table([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(table):
+    random_ = np.random.default_rng(3)
+    rows = [(n * 100 + i, (np.r_[np.ones(n), -np.ones(n)] + random_.normal(size=2 * n) * 0.05).tolist()) for n in (2, 8, 16) for i in range(20)]
+    rows += [(5000, [3.0, 1.0]), (5001, [3.0, 1.0]), (5002, [3.0, 1.0, 0.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_links.link_embeddings(table(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {**{k: (19, k // 100 * 100) for k, _ in rows[:60]}, 5000: (1, 5000), 5001: (1, 5000), 5002: (0, 5002)}
+
+
 def test_links_within_a_large_cluster(table):
     random_ = np.random.default_rng(2)
     vectors = random_.normal(size=(1800, 64))
