@@ -8,8 +8,6 @@ of 0.9 share two of seven pivots in over 99.9 per cent of cases.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
