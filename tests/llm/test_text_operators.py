@@ -9,9 +9,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rubrica.llm import decontamination, licenses, mixture, near_duplicates, quality, repeated_passages, secret_scan
-from rubrica.llm.words import plain_words
+from rubrica.llm.words import count_spaced_words, plain_words
 
 RANDOM = random.Random(3)
 VOCABULARY = ["".join(RANDOM.choices("abcdefgh", k=RANDOM.randint(2, 6))) for _ in range(300)]
@@ -230,3 +231,47 @@ def test_mix_meets_its_targets(table, rows):
     before, after = size(docs), size(mixed)
     total, weights = sum(before.values()), {"a": 1, "b": 2, None: 3}
     assert all(abs(after[s] - total * w / 6) <= 40 for s, w in weights.items())
+
+
+def test_each_document_has_its_own_chance(table):
+    docs = table([(i, words(8 if i % 2 else 128), RANDOM.choice("abc")) for i in range(6000)], "doc_id long, text string, source string")
+    sizes = docs.select("doc_id", "source", count_spaced_words(F.col("text")).alias("size"), mixture.length_class(F.col("text")).alias("class"),
+                        mixture.draw("doc_id", "text").alias("draw"))
+    plan = mixture.source_plan(sizes)
+    per_class = {}
+    for r in mixture.with_copies(sizes, plan).collect():
+        per_class.setdefault((r.source, r["class"]), []).append(r.copies)
+    for p in plan.where("words > 4000").collect():
+        copies = per_class[p.source, p["class"]]
+        assert {p.copies} <= set(copies) <= {p.copies, p.copies + 1}
+        assert sum(copies) / len(copies) == pytest.approx(p.copies + p.chance, abs=0.08)
+    by_class = {(p.source, p["class"]): p.copies + p.chance for p in plan.collect()}
+    assert all(by_class[s, c] <= copies + 1e-9 <= 3 + 1e-9 for (s, c2), copies in by_class.items() for c in range(c2) if (s, c) in by_class)
+    for source in "abc":
+        rows = plan.where(F.col("source") == source).collect()
+        assert sum((p.copies + p.chance) * p.words for p in rows) == pytest.approx(rows[0].target)
+
+
+def test_pareto_order_equals_sorting_by_odds(table):
+    rows = [(i, i % 5 + 1, RANDOM.randrange(1 << 52), RANDOM.choice(["a", None]), RANDOM.randint(0, 60)) for i in range(700)]
+    sizes = table(rows, "doc_id long, class int, draw long, source string, size long")
+    plan = mixture.source_plan(sizes)
+    planned = {(p.source, p["class"]): p for p in plan.collect()}
+    expected = {}
+    for source in ("a", None):
+        order = []
+        for doc_id, group, number, of, size in rows:
+            p = planned[of, group]
+            if of == source:
+                expected[doc_id] = p.copies
+                if p.chance > 0:
+                    share = (number + 0.5) / 2 ** 52
+                    order.append((share / (1 - share) / (p.chance / (1 - p.chance)), doc_id, size))
+        rest = sum(p.chance * p.words for (s, _), p in planned.items() if s == source)
+        total = 0
+        for _, doc_id, size in sorted(order):
+            if total + size / 2 > rest:
+                break
+            expected[doc_id] += 1
+            total += size
+    assert {r.doc_id: r.copies for r in mixture.with_copies(sizes, plan).collect()} == expected
