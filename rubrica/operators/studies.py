@@ -1,5 +1,5 @@
 """Studies of ratings and attempts that need more than one row of a kind: pairs within a teacher,
-the next attempt, the earlier rating, the wordings of an item."""
+the next attempt, the earlier rating, runs of equal ratings, the wordings of an item, the words of its feedback."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType
 from rubrica.operators.analytics import utc_day
 from rubrica.operators.annotations import KEY, unpivot_ratings
 from rubrica.operators.items import feedback_type_expr
-from rubrica.operators.sequence import with_following
+from rubrica.operators.sequence import number_rows, with_following
 from rubrica.schemas import RATINGS, RUBRIC
 
 LOWER_IS_BETTER = [name for name in RATINGS if RUBRIC[name][2] == RUBRIC[name][0]]
@@ -127,3 +127,70 @@ def item_text_changes(items: DataFrame, snapshots: list[DataFrame]) -> DataFrame
         counts += [F.count_if(text & F.col("exported")).alias(f"{field}_exported"), F.count_if(text & F.col("saved")).alias(f"{field}_saved"),
                    F.count_if(text).alias(f"{field}_total")]
     return wordings.groupBy("dataset_name", "item_id").agg(*counts)
+
+
+def mark_bulk_ratings(accepted: DataFrame) -> DataFrame:
+    """Per accepted save: the run of neighbouring saves with the same ratings and comment that it belongs to.
+
+    Neighbours are saves of one teacher and dataset in order of ``submission_id``. Within a run,
+    the place among all saves and the place among equal ones rise together, so their difference
+    names the run; both are numbered across tasks, as one teacher may have much of the table.
+    """
+    group = ["teacher_name", "dataset_name"]
+    given = F.sha2(F.to_json(F.struct(*RATINGS, "teacher_comments")), 256)  # leaves nulls out, so null equals only null
+    saves = accepted.select("submission_id", *group, "row_index", "timestamp", given.alias("given"))
+    order = [F.col("submission_id")]
+    placed = number_rows(number_rows(saves, order, group, "place"), order, [*group, "given"], "equal_place")
+    placed = placed.withColumn("run", F.col("place") - F.col("equal_place")).drop("place", "equal_place")
+    run = [*group, "given", "run"]
+    runs = placed.groupBy(*run).agg(
+        F.min("submission_id").alias("run_start"), F.count_distinct("row_index").alias("run_items"),
+        ((F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))) / 1e6).alias("run_seconds"))
+    return placed.join(runs, run).select("submission_id", *group, "row_index", "run_start", "run_items", "run_seconds")
+
+
+def feedback_word_ratings(annotations: DataFrame) -> DataFrame:
+    """Per word of the rated feedback and criterion: ratings where the feedback holds the word, and all others.
+
+    Words are runs of letters in lower case; a text holds a word or doesn't. Null and 'nan' are no
+    texts. Ratings are added up per text first, so a text is split into words once.
+    """
+    def sums(n: str, total: str) -> list:
+        return [F.struct(F.lit(r).alias("criterion"), F.col(f"{n}_{r}").alias("n"), F.col(f"{total}_{r}").alias("total")) for r in RATINGS]
+
+    texts = (annotations.where("generated_feedback <> 'nan'").groupBy("generated_feedback")
+             .agg(*[F.count(r).alias(f"n_{r}") for r in RATINGS], *[F.coalesce(F.sum(r), F.lit(0)).alias(f"total_{r}") for r in RATINGS]))
+    counts = [c for c in texts.columns if c != "generated_feedback"]
+    letters = F.regexp_extract_all("generated_feedback", F.lit(r"\p{L}+"), 0)
+    per_word = (texts.select(F.explode(F.array_distinct(F.transform(letters, F.lower))).alias("word"), *counts)
+                .groupBy("word").agg(*[F.sum(c).alias(c) for c in counts]))
+    per_word = per_word.select("word", F.inline(F.array(*sums("n", "total")))).where("n > 0")
+    everything = (texts.agg(*[F.sum(c).alias(c) for c in counts]).select(F.inline(F.array(*sums("n", "total"))))
+                  .select("criterion", F.col("n").alias("all_n"), F.col("total").alias("all_total")))
+    others = F.col("all_n") - F.col("n")
+    return per_word.join(F.broadcast(everything), "criterion").select(  # one row per criterion
+        "word", "criterion", F.col("n").alias("ratings"), (F.col("total") / F.col("n")).alias("mean"),
+        others.alias("other_ratings"), F.try_divide(F.col("all_total") - F.col("total"), others).alias("other_mean"))
+
+
+def estimate_full_dataset_ratings(items: DataFrame, sample: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Per dataset and criterion: the mean rating to expect if every item were rated.
+
+    The ``sample`` holds equally many items of every feedback type, so each type's mean counts by the
+    type's share of all ``items``. ``covered`` is the share of items whose type has a rated item. An id
+    that the sample lists twice stands for its first row.
+    """
+    stratum = ["dataset_name", "Final_Feedback_Type"]
+    sizes = items.where("Final_Feedback_Type is not null").groupBy(*stratum).agg(F.count("*").alias("size"))
+    totals = sizes.groupBy("dataset_name").agg(F.sum("size").alias("all_items"))
+    sampled = (sample.where("item_id is not null").groupBy("dataset_name", "item_id")
+               .agg(F.min_by("Final_Feedback_Type", "source_row").alias("Final_Feedback_Type")))
+    rated = annotations.withColumn("item_id", F.col("row_index").cast("string")).join(sampled, ["dataset_name", "item_id"])
+    scores = (unpivot_ratings(rated, [*stratum, "item_id"]).where("value is not null")
+              .groupBy(*stratum, "item_id", "criterion").agg(F.avg("value").alias("score"))
+              .groupBy(*stratum, "criterion").agg(F.avg("score").alias("score"), F.count("*").alias("items")))
+    return (scores.join(sizes, stratum).groupBy("dataset_name", "criterion")
+            .agg(F.sum("items").alias("items"), (F.sum(F.col("size") * F.col("score")) / F.sum("size")).alias("estimate"),
+                 F.sum("size").alias("size"))
+            .join(totals, "dataset_name")
+            .select("dataset_name", "criterion", "items", "estimate", (F.col("size") / F.col("all_items")).alias("covered")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubrica.operators import analytics as ax
-from rubrica.operators import answers, studies
+from rubrica.operators import answers, leniency, studies
 from rubrica.operators import items as it
 from rubrica.operators import workload as wl
 from rubrica.operators.annotations import accepted_saves
@@ -113,3 +113,23 @@ def item_text_changes(spark: SparkSession, base: str) -> DataFrame:
 def check_wrong_answers(spark: SparkSession, base: str) -> DataFrame:
     """Per item: whether the answer listed as wrong equals the correct one in value."""
     return answers.check_wrong_answers(review.items(spark, base))
+
+
+def estimate_full_dataset_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset and criterion: the mean rating to expect of the whole dataset, from the balanced review sample."""
+    return studies.estimate_full_dataset_ratings(review.items(spark, base), review.catalog(spark, base), Tables(spark, base).annotations)
+
+
+def teacher_adjusted_item_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per item and criterion: the score that is left when strict and lenient teachers are evened out."""
+    return leniency.teacher_adjusted_item_scores(Tables(spark, base).annotations)
+
+
+def mark_bulk_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Per accepted save: the run of equal ratings it was given in, how many items that run holds and how long it took."""
+    return studies.mark_bulk_ratings(accepted_saves(Tables(spark, base).rating_submissions))
+
+
+def feedback_word_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Per word and criterion: ratings of feedback that holds the word, and of all other feedback."""
+    return studies.feedback_word_ratings(Tables(spark, base).annotations)

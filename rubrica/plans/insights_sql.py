@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rubrica.plans.ratings_sql import CHECKED_CTE, RATING_COLS
-from rubrica.plans.review_sql import ITEMS_CTE, strip_sql
+from rubrica.plans.review_sql import CATALOG_CTE, ITEMS_CTE, strip_sql
 
 LONG_CTE = """
 long AS (SELECT * FROM annotations UNPIVOT INCLUDE NULLS (value FOR criterion IN
@@ -165,3 +165,38 @@ texts AS (
   SELECT dataset_name, row_index::varchar, false, problem, generated_feedback FROM rating_submissions WHERE row_index IS NOT NULL)
 SELECT dataset_name, item_id, {_wordings('problem')}, {_wordings('feedback')}
 FROM texts GROUP BY dataset_name, item_id"""
+
+ESTIMATE_FULL_DATASET_RATINGS = f"""WITH {CATALOG_CTE},
+strata AS (SELECT dataset_name, Final_Feedback_Type AS type, count(*) AS size FROM items WHERE Final_Feedback_Type IS NOT NULL GROUP BY ALL),
+sampled AS (SELECT dataset_name, item_id, arg_min(Final_Feedback_Type, source_row) AS type FROM catalog WHERE item_id IS NOT NULL GROUP BY ALL),
+long AS (SELECT * FROM annotations UNPIVOT (value FOR criterion IN ({RATING_COLS}))),
+scored AS (
+  SELECT dataset_name, type, criterion, item_id, avg(value) AS score
+  FROM long l JOIN sampled s USING (dataset_name) WHERE l.row_index::varchar = s.item_id GROUP BY ALL),
+means AS (SELECT dataset_name, type, criterion, count(*) AS n, avg(score) AS score FROM scored GROUP BY ALL)
+SELECT dataset_name, criterion, sum(n)::bigint AS items, sum(size * score) / sum(size) AS estimate,
+       sum(size) / (SELECT sum(size) FROM strata a WHERE a.dataset_name = means.dataset_name) AS covered
+FROM means JOIN strata USING (dataset_name, type) GROUP BY dataset_name, criterion"""
+
+MARK_BULK_RATINGS = f"""WITH {CHECKED_CTE},
+flagged AS (
+  SELECT *, ({RATING_COLS}, teacher_comments) IS DISTINCT FROM lag(({RATING_COLS}, teacher_comments)) OVER w AS starts
+  FROM accepted WINDOW w AS (PARTITION BY teacher_name, dataset_name ORDER BY submission_id)),
+runs AS (
+  SELECT *, max(CASE WHEN starts THEN submission_id END) OVER (PARTITION BY teacher_name, dataset_name ORDER BY submission_id) AS run_start
+  FROM flagged),
+spans AS (
+  SELECT run_start, count(DISTINCT row_index) AS run_items, (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 AS run_seconds
+  FROM runs GROUP BY run_start)
+SELECT submission_id, teacher_name, dataset_name, row_index, run_start, run_items, run_seconds FROM runs JOIN spans USING (run_start)"""
+
+FEEDBACK_WORD_RATINGS = f"""WITH
+texts AS (
+  SELECT id, list_distinct(list_transform(regexp_extract_all(generated_feedback, '\\p{{L}}+'), lambda w: lower(w))) AS words, {RATING_COLS}
+  FROM annotations WHERE generated_feedback <> 'nan'),
+long AS (SELECT * FROM texts UNPIVOT (value FOR criterion IN ({RATING_COLS}))),
+totals AS (SELECT criterion, count(*) AS n, sum(value) AS total FROM long GROUP BY criterion),
+held AS (SELECT word, criterion, count(*) AS n, sum(value) AS total FROM (SELECT unnest(words) AS word, criterion, value FROM long) GROUP BY ALL)
+SELECT word, criterion, h.n AS ratings, h.total / h.n AS mean, t.n - h.n AS other_ratings,
+       CASE WHEN t.n > h.n THEN (t.total - h.total) / (t.n - h.n) END AS other_mean
+FROM held h JOIN totals t USING (criterion)"""

@@ -25,6 +25,9 @@ CASES = {
     "feedback_next_attempt": (insights.feedback_next_attempt, insights_sql.FEEDBACK_NEXT_ATTEMPT),
     "rater_self_agreement": (insights.rater_self_agreement, insights_sql.RATER_SELF_AGREEMENT),
     "item_text_changes": (insights.item_text_changes, insights_sql.ITEM_TEXT_CHANGES),
+    "estimate_full_dataset_ratings": (insights.estimate_full_dataset_ratings, insights_sql.ESTIMATE_FULL_DATASET_RATINGS),
+    "mark_bulk_ratings": (insights.mark_bulk_ratings, insights_sql.MARK_BULK_RATINGS),
+    "feedback_word_ratings": (insights.feedback_word_ratings, insights_sql.FEEDBACK_WORD_RATINGS),
 }
 
 
