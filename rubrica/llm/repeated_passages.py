@@ -5,6 +5,10 @@ hash. Equal strings have equal anchors, so strings need comparing only within th
 group of their anchor. An anchor occurrence stands for a run of strings and their
 common context; contexts that are equal as a whole are settled by counting, and only
 the different contexts of a repeated anchor are compared byte by byte.
+
+Passages of short words may repeat at length and still be under LENGTH bytes. They stay
+in the text, but are counted: every PASSAGE words have an anchor of PASSAGE_ANCHOR words,
+chosen the same way, and anchors that stand in several documents are counted for each.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from rubrica.llm.tiles import in_tiles
 
 LENGTH = 400
 ANCHOR = 32
+PASSAGE = 50
+PASSAGE_ANCHOR = 32
 TILE_BYTES = 8 << 20
 LOW = np.uint64(0xFFFFFFFF)
 
@@ -36,11 +42,10 @@ def _smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:size], forward[width - 1:width - 1 + size])
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, ...]:
+def anchors(hashes: StringHashes) -> tuple[np.ndarray, ...]:
     """Anchor hash, first start, last start and context hash of each run of strings with one anchor."""
-    if len(text) < LENGTH:
+    if len(hashes.sums) <= LENGTH:
         return (np.empty(0, np.int64),) * 4
-    hashes = StringHashes(np.frombuffer(text, dtype=np.uint8))
     short = mixed(hashes.all_of_length(ANCHOR))
     ranked = (short & ~LOW) | np.arange(len(short), dtype=np.uint64)
     place = (_smallest_in_windows(ranked, LENGTH - ANCHOR + 1) & LOW).astype(np.int64)
@@ -50,12 +55,34 @@ def anchors(text: bytes) -> tuple[np.ndarray, ...]:
     return short[place[first]].view(np.int64), first, last, context.view(np.int64)
 
 
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("anchor", "first", "last", "context")])))
+def passage_anchors(data: np.ndarray, hashes: StringHashes) -> np.ndarray:
+    """The distinct anchors of all stretches of PASSAGE words."""
+    edges = np.flatnonzero(np.diff((data != 32) & ((data < 9) | (data > 13)), prepend=False, append=False))
+    if len(edges) < 2 * PASSAGE:
+        return np.empty(0, np.int64)
+    words = StringHashes(mixed(hashes(edges[::2], edges[1::2])))
+    return np.unique(_smallest_in_windows(mixed(words.all_of_length(PASSAGE_ANCHOR)), PASSAGE - PASSAGE_ANCHOR + 1)).view(np.int64)
+
+
+RUN = ["anchor", "first", "last", "context"]
+
+
+@F.arrow_udf(T.StructType().add("runs", T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in RUN])))
+             .add("passages", T.ArrayType(T.LongType())))
 def _anchors(texts: pa.Array) -> pa.Array:
-    found = [anchors(t.as_buffer().to_pybytes()) if t.is_valid else anchors(b"") for t in texts.cast(pa.binary())]
-    columns = [pa.array(np.concatenate(c) if c else [], pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 4
-    offsets = pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["anchor", "first", "last", "context"]))
+    runs, passages = [], []
+    for text in texts.cast(pa.binary()):
+        data = np.frombuffer(text.as_buffer() if text.is_valid else b"", dtype=np.uint8)
+        hashes = StringHashes(data)
+        runs.append(anchors(hashes))
+        passages.append(passage_anchors(data, hashes))
+
+    def lists(parts: list[np.ndarray], values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), values)
+
+    columns = [pa.array(np.concatenate([np.empty(0, np.int64), *(run[i] for run in runs)])) for i in range(len(RUN))]
+    return pa.StructArray.from_arrays([lists([run[0] for run in runs], pa.StructArray.from_arrays(columns, RUN)),
+                                       lists(passages, pa.array(np.concatenate([np.empty(0, np.int64), *passages])))], ["runs", "passages"])
 
 
 @F.arrow_udf(T.ArrayType(T.BinaryType()))
@@ -107,15 +134,21 @@ def _removed(texts: pa.Array, starts: pa.Array) -> pa.Array:
 
 
 def remove_repeated(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: key, n_bytes, ``spans`` of removed bytes (end exclusive) and the ``kept`` bytes.
+    """One row per document: key, n_bytes, ``spans`` of removed bytes (end exclusive), the ``kept`` bytes and n_shared.
 
     A byte goes if it is part of a string of LENGTH bytes that starts anywhere else too,
     in the same document or another; strings never run across documents. The remaining
     bytes may end within a character. Null and short texts lose nothing; repeated rows
     are copies of each other.
+
+    ``n_shared`` counts anchors of word passages that other documents hold too. It is above 0 for
+    every document that shares PASSAGE consecutive words with another one, and 0 for one that
+    shares no PASSAGE_ANCHOR words. A row delivered twice counts its anchors twice.
     """
     texts = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
-    runs = written(texts.select("id", "hash", F.explode(_anchors("text")).alias("run")).select("id", "hash", "run.*"), "anchor_runs")
+    found = written(texts.select("id", "hash", _anchors("text").alias("found")).select("id", "hash", "found.*"), "anchor_runs")
+    runs = found.select("id", "hash", F.inline("runs"))
+    passages = found.select("id", "hash", F.explode("passages").alias("passage"))
     contexts = runs.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("id", "hash", "first", "last")).alias("one"))
     contexts = written(contexts.join(contexts.groupBy("anchor").agg(F.sum("n").alias("all"), F.count("*").alias("contexts"))
                                      .where("all > 1"), "anchor"), "anchor_contexts")
@@ -132,14 +165,18 @@ def remove_repeated(documents: DataFrame, key: str = "doc_id", text: str = "text
     whole = contexts.where("n > 1").select("anchor", "context", F.lit(0).cast("long").alias("from"), (F.col("one.last") - F.col("one.first")).alias("to"))
     repeated = written(whole.union(compared).distinct(), "repeated_contexts")
 
-    starts = (runs.join(repeated, ["anchor", "context"]).groupBy("id", "hash").agg(F.collect_set(F.struct(
-        (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))).alias("starts")))
-    found = texts.alias("t").join(written(starts, "repeated_starts").alias("s"), F.expr("t.hash = s.hash and t.id <=> s.id"), "left")
-    return found.select(F.col("t.id").alias(key), _removed("text", "starts").alias("r")).select(key, "r.*")
+    common = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
+    starts = runs.join(repeated, ["anchor", "context"]).select("id", "hash", F.struct(
+        (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to")).alias("range"), F.lit(0).alias("shared"))
+    shared = passages.join(common, "passage").select("id", "hash", F.lit(None).cast("struct<from:bigint,to:bigint>"), F.lit(1))
+    repeats = starts.union(shared).groupBy("id", "hash").agg(F.collect_set("range").alias("starts"), F.sum("shared").alias("n_shared"))
+    joined = texts.alias("t").join(written(repeats, "repeated_starts").alias("s"), F.expr("t.hash = s.hash and t.id <=> s.id"), "left")
+    return joined.select(F.col("t.id").alias(key), _removed("text", "starts").alias("r"), F.coalesce("n_shared", F.lit(0)).alias("n_shared")).select(
+        key, "r.*", "n_shared")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Job: per document, the bytes removed as repeated passages and a digest of what is left."""
+    """Job: per document, the bytes removed as repeated passages, a digest of what is left, and passages shared with others."""
     return remove_repeated(spark.read.parquet(f"{folder}/documents.parquet")).select(
         "doc_id", "n_bytes", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "n_shared")

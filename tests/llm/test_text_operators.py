@@ -211,7 +211,33 @@ def test_repeats_match_a_plain_search(table):
         text = data[row.doc_id]
         assert row.n_bytes == len(text)
         assert bytes(row.kept) == bytes(b for b, c in zip(text, covered[row.doc_id]) if not c)
-        assert hashlib.sha256(row.kept).digest()
+
+
+def test_registered_columns_of_repeats(table, tmp_path):
+    passage = words(150)
+    texts = [f"{words(30)} {passage}", f"{passage} {words(9)}", "ü" * 150, None, "", "ab" * 600]
+    corpus(table, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = repeated_passages.remove_repeated(corpus(table, texts)).collect()
+    got = {r.doc_id: r for r in repeated_passages.documents_without_repeats(table([], "x int").sparkSession, str(tmp_path)).collect()}
+    assert len(got) == len(texts)
+    for r in spans:
+        row, text = got[r.doc_id], (texts[r.doc_id] or "").encode()
+        kept, end = b"", 0
+        for s in r.spans:
+            kept, end = kept + text[end:s.start], s.end
+        kept += text[end:]
+        assert (row.n_bytes, row.n_removed, row.n_spans) == (len(text), len(text) - len(kept), len(r.spans))
+        assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
+    assert [got[i].n_spans for i in range(6)] == [1, 1, 0, 0, 0, 1]
+
+
+def test_passages_of_fifty_words_are_counted(table):
+    short = " ".join(RANDOM.choices(["ab", "c", "de", "f", "gh"], k=50))  # well under 400 bytes
+    texts = [f"{words(70)} {short}\t{words(3)}", f"{words(2)}\n{short.replace(' ', '  ')}", words(200), f"{words(60)} {' '.join(short.split()[:31])} {words(60)}",
+             None, "", words(50), words(49)]
+    got = {r.doc_id: r.n_shared for r in repeated_passages.remove_repeated(corpus(table, texts)).collect()}
+    assert got[0] > 0 and got[1] > 0
+    assert [got[i] for i in range(2, 8)] == [0] * 6
 
 
 # ---- mixture ----
