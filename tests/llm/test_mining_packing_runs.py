@@ -20,7 +20,7 @@ def expected_negatives(rows):
     for anchor, (label, q) in scaled.items():
         if anchor % 10:
             continue
-        scores = sorted((-sum(a * b for a, b in zip(q, v)), k) for k, (_, v) in scaled.items() if k != anchor)
+        scores = sorted((-min(max(sum(a * b for a, b in zip(q, v)), -2**63), 2**63 - 1), k) for k, (_, v) in scaled.items() if k != anchor)
         for positive, p in [(k, -s) for s, k in scores if scaled[k][0] == label][:5]:
             fitting = [(k, -s) for s, k in scores if scaled[k][0] != label and 30 * p <= -100 * s <= 90 * p][:10]
             out += [(anchor, p_, r, k, p, s) for r, (k, s) in enumerate(fitting, 1) for p_ in [positive]]
@@ -56,6 +56,15 @@ def test_hard_negatives_do_not_depend_on_shards(table, rows, monkeypatch, shard_
     assert rows(found) == sorted(expected_negatives(data), key=repr)
 
 
+@pytest.mark.parametrize("size", [3e5, 2e6, 1e12])
+def test_hard_negatives_of_large_components(table, rows, size):
+    rng = np.random.default_rng(3)
+    # Every fifth row is far longer than the others; scores beyond a long count as the nearest long.
+    data = [(k, [float(x) for x in rng.normal(size=4) * (size if k % 5 == 0 else 1)], k % 3, "s") for k in range(200)]
+    found = hard_negatives.mine_hard_negatives(table(data, VECTORS), F.col("vec_id") % 10 == 0)
+    assert rows(found) == sorted(expected_negatives(data), key=repr)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
