@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,8 @@ from rubrica.llm.storage import written
 SHARED_WORDS = 8
 # Boilerplate stands on more than half of a host's pages, and on so many at least.
 SHARED_PAGES = 3
-# Pages of a host that are compared at a time. A larger host is dealt out by page, so what stands on most of its
-# pages stands on most of those compared.
+# Pages of a host that are compared at a time. A larger host is dealt out by page. What stands on most of its pages
+# stands on most pages of one part at least; such strings are then counted on all pages.
 COMPARED_PAGES = 512
 # Elements whose text is never part of an article.
 FURNITURE = frozenset("nav footer aside form button select dialog menu title iframe object".split())
@@ -156,8 +156,8 @@ def _packed_blocks(pages: pa.Array) -> pa.Array:
     return pa.array([zlib.compress("\n".join(page_blocks(p or "")[0]).encode(), 1) for p in pages.to_pylist()], pa.binary())
 
 
-def shared_words(pages: list[list[str]]) -> list[np.ndarray]:
-    """Which words of each page belong to strings of SHARED_WORDS words or more that stand on most of the pages.
+def _ranked(pages: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rank of the SHARED_WORDS words from each word on, the number of pages with each rank, and where pages end.
 
     The pages' words are one text with a different mark after each page. Its suffixes are
     ranked by their first 1, 2, 4 ... words, as in the building of a suffix array, until
@@ -176,21 +176,74 @@ def shared_words(pages: list[list[str]]) -> list[np.ndarray]:
         following = np.append(rank[step:], np.zeros(step, dtype=np.int64))
         rank = np.unique(rank * (int(rank.max()) + 1) + following, return_inverse=True)[1]
         compared += step
-    on_pages = np.bincount(np.unique(rank * len(pages) + owner) // len(pages))
-    starts = np.flatnonzero((on_pages[rank] >= SHARED_PAGES) & (2 * on_pages[rank] > len(pages)))
+    return rank, np.bincount(np.unique(rank * len(pages) + owner) // len(pages)), ends
+
+
+def shared_words(pages: list[list[str]], strings: list[list[str]] | None = None) -> list[np.ndarray]:
+    """Which words of each page belong to strings of SHARED_WORDS words or more that stand on most of the pages.
+
+    For a part of a host, ``strings`` are those that stand on most pages of the whole host.
+    """
+    rank, on_pages, ends = _ranked(pages + (strings or []))
+    shared = (on_pages >= SHARED_PAGES) & (2 * on_pages > len(pages))
+    if strings is not None:
+        shared[:] = False
+        shared[rank[ends[len(pages):] - SHARED_WORDS]] = True
+    starts = np.flatnonzero(shared[rank])
     covered = np.zeros(len(rank) + SHARED_WORDS, dtype=np.int64)
     np.add.at(covered, starts, 1)
     np.add.at(covered, starts + SHARED_WORDS, -1)
     covered = np.cumsum(covered)[:len(rank)] > 0
-    return [covered[end - size + 1:end] for end, size in zip(ends, sizes)]
+    return [covered[end - len(words):end] for end, words in zip(ends, pages)]
 
 
-def _own_texts(table: pa.Table) -> pa.Table:
-    """Pages of one host without the words that most of them share; a page that is shared as a whole keeps them."""
+def _blocks_and_words(table: pa.Table) -> tuple[list[list[str]], list[list[str]]]:
     pages = [zlib.decompress(b).decode().split("\n") for b in table["blocks"].to_pylist()]
-    words = [[w for block in page for w in block.split(" ")] for page in pages]
+    return pages, [[w for block in page for w in block.split(" ")] for page in pages]
+
+
+def _is_part(table: pa.Table) -> bool:
+    return table.num_rows > 0 and table["parts"][0].as_py() is not None
+
+
+def _common_strings(table: pa.Table) -> pa.Table:
+    """Strings of SHARED_WORDS words on most pages of one part of a host; none for a host in one piece."""
+    found = []
+    if _is_part(table):
+        _, words = _blocks_and_words(table)
+        rank, on_pages, ends = _ranked(words)
+        text = [w for page in words for w in (*page, None)]
+        ranks, places = np.unique(rank, return_index=True)
+        common = places[2 * on_pages[ranks] > len(words)]
+        inside = common + SHARED_WORDS <= ends[np.searchsorted(ends, common)]
+        found = [" ".join(text[p:p + SHARED_WORDS]) for p in common[inside].tolist()]
+    return pa.table({"host": pa.array([table["host"][0].as_py()] * len(found), pa.int64()), "string": pa.array(found, pa.string())})
+
+
+def _counted_strings(table: pa.Table, strings: pa.Table) -> pa.Table:
+    """On how many pages of one part of a host each of ``strings`` stands."""
+    counts = []
+    if table.num_rows and strings.num_rows:
+        _, words = _blocks_and_words(table)
+        rank, on_pages, ends = _ranked(words + [s.split(" ") for s in strings["string"].to_pylist()])
+        counts = on_pages[rank[ends[len(words):] - SHARED_WORDS]] - 1
+    strings = strings.slice(0, len(counts))
+    return pa.table({"host": strings["in_host"], "string": strings["string"], "found": pa.array(counts, pa.int64())})
+
+
+def _own_texts(table: pa.Table, strings: pa.Table | None = None) -> pa.Table:
+    """Pages of one host without the words that most of them share; a page that is shared as a whole keeps them.
+
+    For a part of a host, ``strings`` are those that most of the host's pages share.
+    """
+    pages, words = _blocks_and_words(table)
+    shared = [()] * len(pages)
+    if _is_part(table):
+        shared = shared_words(words, [s.split(" ") for s in strings["string"].to_pylist()])
+    elif len(pages) >= SHARED_PAGES:
+        shared = shared_words(words)
     out = []
-    for page, own, covered in zip(pages, words, shared_words(words) if len(pages) >= SHARED_PAGES else [()] * len(pages)):
+    for page, own, covered in zip(pages, words, shared):
         if np.any(covered) and not np.all(covered):
             ends = np.cumsum([block.count(" ") + 1 for block in page])
             page = [" ".join(w for w, c in zip(own[a:b], covered[a:b]) if not c) for a, b in zip((0, *ends), ends)]
@@ -205,11 +258,25 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
     Repeated rows count as pages each.
     """
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), "://([^/?#]*)", 1)))
-    large = written(pages.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / COMPARED_PAGES).alias("parts")).where("parts > 1"), "large_hosts")
+    large = written(pages.groupBy(host.alias("host")).agg(F.count("*").alias("pages")).where(F.col("pages") > COMPARED_PAGES)
+                    .withColumn("parts", F.ceil(F.col("pages") / COMPARED_PAGES)), "large_hosts")
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), _packed_blocks(page).alias("blocks"))
     part = F.pmod(F.xxhash64("key", "url"), F.coalesce("parts", F.lit(1)))
-    texts = rows.join(large, "host", "left").groupBy("host", part.alias("part")).applyInArrow(
-        _own_texts, T.StructType([rows.schema["key"], rows.schema["url"], T.StructField("text", T.StringType())]))
+    # All steps read the pages from one and the same shuffle.
+    dealt = rows.join(large.drop("pages"), "host", "left").withColumn("part", part).groupBy("host", "part")
+    result = T.StructType([rows.schema["key"], rows.schema["url"], T.StructField("text", T.StringType())])
+    if large.isEmpty():
+        texts = dealt.applyInArrow(lambda table: _own_texts(table), result)
+    else:
+        def at_all_parts(strings: DataFrame) -> GroupedData:
+            parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+            return strings.join(large, "host").select(F.col("host").alias("in_host"), parts.alias("in_part"), "string").groupBy("in_host", "in_part")
+
+        common = dealt.applyInArrow(_common_strings, "host bigint, string string").distinct()
+        counted = dealt.cogroup(at_all_parts(common)).applyInArrow(_counted_strings, "host bigint, string string, found bigint")
+        shared = (counted.groupBy("host", "string").agg(F.sum("found").alias("found")).join(large.select("host", "pages"), "host")
+                  .where((F.col("found") >= SHARED_PAGES) & (2 * F.col("found") > F.col("pages"))).select("host", "string"))
+        texts = dealt.cogroup(at_all_parts(shared)).applyInArrow(_own_texts, result)
     return texts.select(F.col("key").alias(key), F.col("url").alias(url), "text")
 
 

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from rubrica.llm import embedding_links, page_text, url_rules
 from rubrica.llm.components import connected_components
@@ -163,3 +164,16 @@ def test_components_of_chains_and_stars(table):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 160)] + [(300, 200), (200, 250), (7, 7), (200, 300)]
     got = {r.id: r.component_id for r in connected_components(table(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 160)}, 200: 200, 250: 200, 300: 200}
+
+
+@pytest.mark.parametrize("compared", [4, 512])
+def test_pages_of_large_hosts_are_compared_as_a_whole(table, rows, monkeypatch, compared):
+    monkeypatch.setattr(page_text, "COMPARED_PAGES", compared)
+    # Made-up pages: one line stands on 21 of 40 pages, another one on 20.
+    lines = {"most": "read our terms before you use any of this", "half": "call the desk on weekdays from nine to five"}
+    data = [(k, "http://a.example/", f"<article><p>own{k} text{k}</p><p>{lines['most'] if k < 21 else lines['half'] if k < 41 else ''}</p></article>")
+            for k in range(40)] + [(99, "http://b.example/", f"<p>{lines['most']}</p>")]
+    data[0] = (0, "http://a.example/", f"<article><p>own0 text0</p><p>{lines['most']}</p><p>{lines['half']}</p></article>")
+    found = page_text.extract_text(table(data, "page_id bigint, url string, html string"))
+    want = [(k, u, f"own{k} text{k}" + (f"\n\n{lines['half']}" if k == 0 or k >= 21 else "")) for k, u, _ in data[:-1]]
+    assert rows(found) == sorted([*want, (99, "http://b.example/", lines["most"])], key=repr)
