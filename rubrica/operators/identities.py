@@ -71,21 +71,24 @@ def mask_names(df: DataFrame, text: str, names: DataFrame) -> DataFrame:
 
     Case is ignored. A name counts where no letter or digit touches it; of overlapping
     ones the leftmost counts, then the longest. Names and texts meet by the word of the
-    name that fewest names have, so a text is searched only for names it may hold.
+    name that fewest names have, so a text is searched only for names it may hold. Texts
+    can be long and many: their words carry a digest, and no join broadcasts them.
     """
     names = names.toDF("name").where("name <> ''").distinct()
     words = names.select("name", F.explode(_words(F.col("name"))).alias("word"))
     common = words.groupBy("word").agg(F.count("*").alias("names"))
     # '' is in every name and text, so it is chosen only for names that are all marks.
     rank = F.struct((F.col("word") == "").alias("none"), "names", "word")
-    listed = words.join(common, "word").groupBy("name").agg(F.min(rank).alias("r")).select("name", "r.word")
-    texts = df.select(F.col(text).alias("text")).where(F.col("text").isNotNull()).distinct()
-    found = texts.withColumn("word", F.explode(_words(F.col("text")))).join(listed, "word").groupBy("text").agg(
+    listed = words.join(common.hint("merge"), "word").groupBy("name").agg(F.min(rank).alias("r")).select("name", "r.word")
+    texts = df.select(F.col(text).alias("text")).where(F.col("text").isNotNull()).distinct().withColumn("digest", F.sha2("text", 256))
+    searched = texts.select("digest", F.explode(_words(F.col("text"))).alias("word"))
+    found = searched.join(broadcast_if_small(listed.hint("merge")), "word").groupBy("digest").agg(
         F.sort_array(F.collect_set(F.struct(F.length("name").alias("size"), "name")), asc=False).alias("names"))
+    found = texts.join(found.hint("merge"), "digest")
     quoted = F.transform("names", lambda n: F.concat(F.lit("\\Q"), F.replace(n["name"], F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E")))
     pattern = F.concat(F.lit(f"(?iu)(?<![{_LETTERS}])(?:"), F.array_join(quoted, "|"), F.lit(f")(?![{_LETTERS}])"))
     masked = found.select(F.col("text").alias("_text"), F.regexp_replace("text", pattern, F.lit(MASK)).alias("_masked"))
-    return (df.join(masked, F.col(text) == F.col("_text"), "left")
+    return (df.join(masked.hint("merge"), F.col(text) == F.col("_text"), "left")
             .withColumn(text, F.coalesce("_masked", F.col(text))).drop("_text", "_masked"))
 
 

@@ -297,3 +297,12 @@ def test_relinked_ratings(spark):
     found = {r["id"]: (r["status"], r["new_row_index"]) for r in relink(rows, items).collect()}
     assert found == {0: ("kept", 1), 1: ("replaced", None), 2: ("moved", 9), 3: ("ambiguous", None), 4: ("kept", 5), 5: ("lost", None),
                      6: ("replaced", None)}
+
+
+def test_long_comments_are_not_broadcast_to_find_names(spark):
+    # Made-up comments and names for the test.
+    comments = spark.createDataFrame([("Ibu Sari says yes",), ("no names",), (None,)], "comment string")
+    masked = identities.mask_names(comments, "comment", spark.createDataFrame([("ibu sari",), ("Budi",)], "name string"))
+    assert sorted(str(r.comment) for r in masked.collect()) == ["None", "[rater] says yes", "no names"]
+    plan = masked._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and "BuildLeft" not in plan
