@@ -94,6 +94,19 @@ def test_repair_escapes_hand_cases(spark):
     assert run(spark, text.repair_escapes, list(cases)) == list(cases.values())
 
 
+def test_rules_in_a_row_share_one_search(spark):
+    # Most texts fail every search, so searches are most of what they cost.
+    patterns = [rule for rule in text.ESCAPE_RULES if len(rule) == 3]
+    assert str(text.repair_escapes("t")).count("contains(") < len(patterns)
+
+
+def test_doubled_backslashes_and_line_ends(spark):
+    # Made-up damaged strings for the test.
+    cases = {"\\\\\\frac{1}{2}": "\\frac{1}{2}", "\\\\ Times 3": "\\\\times 3", "\\\\\\abc": "\\\\abc",
+             "a\r\\nb": "a\nb", "a\r\nb\\r\\nc": "a\nb\nc"}
+    assert run(spark, text.repair_escapes, list(cases)) == list(cases.values())
+
+
 def test_extract_feedback_cells():
     # Made-up dict-literal cells for the test, including broken ones.
     assert markup.feedback_from_literal("{'Feedback': 'hi'}") == ("dict", "hi")
