@@ -1,5 +1,7 @@
 """Text repair: damaged and healthy texts, display forms, literal cells."""
 
+import time
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -86,6 +88,14 @@ def test_long_runs_of_blanks_are_quick(spark):
     assert run(spark, text.normalize_text, [blanks]) == [blanks]
 
 
+def test_price_before_many_commands_is_quick(spark):
+    # A made-up line for the test: one dollar sign, and far more commands than any formula has.
+    line = "$5 " + "\\alpha " * 150_000 + "x"
+    start = time.perf_counter()
+    assert run(spark, text.format_math_plain, [line]) == [line]
+    assert time.perf_counter() - start < 20
+
+
 def test_repair_escapes_hand_cases(spark):
     # Made-up damaged strings for the test.
     cases = {"a \\\\frac{1}{2}": "a \\frac{1}{2}", "\\ Frac": "\\frac", "x\\ny\\r\\nz": "x\ny\nz", "\\$5": "$5",
